@@ -7,6 +7,7 @@ Readers return lazy DataFrames, so Catalyst prunes columns and pushes filters in
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,7 +93,25 @@ def work_dir(spark: SparkSession, job: str) -> str:
     directory); it must be set, because streaming checkpoints and written tables have to
     live on storage every executor and a restarted driver can reach.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
+    base = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
     return os.path.join(base.rstrip("/"), "postlens", job, uuid.uuid4().hex)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint()`` at the cluster's shared ``spark.checkpoint.dir``.
+
+    The setting is read from the session; the library never invents a folder of its own.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
+        # A local-mode session has one machine, so a fresh local folder is shared by all tasks.
+        base = tempfile.mkdtemp(prefix="postlens-checkpoint-")
+        spark.conf.set("spark.checkpoint.dir", base)
+    sc.setCheckpointDir(base)
+    return sc.getCheckpointDir()
