@@ -118,3 +118,45 @@ def url_host_counts(spark: SparkSession, root: str) -> DataFrame:
     return per_user.groupBy("host").agg(
         F.sum("links").alias("links"), F.sum("posts").alias("posts"),
         F.count("user_id").alias("users"))
+
+
+# Reference SQL (DuckDB) for the counting jobs, used by the tests as an independent check.
+CURRENT_POSTS_CTE = """
+WITH cur AS (
+  SELECT * FROM posts
+  QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY received_at DESC) = 1
+)"""
+
+HASHTAG_COUNTS_SQL = CURRENT_POSTS_CTE + r"""
+, tags AS (
+  SELECT post_id, unnest(regexp_extract_all(text, '#([\p{L}\p{N}_]+)', 1)) AS hashtag FROM cur
+)
+SELECT hashtag, count(*) AS n, count(DISTINCT post_id) AS posts FROM tags GROUP BY hashtag
+"""
+
+MENTION_COUNTS_SQL = CURRENT_POSTS_CTE + r"""
+, m AS (
+  SELECT post_id, lower(unnest(regexp_extract_all(text, '@([\p{L}\p{N}_]+)', 1))) AS handle,
+         0 AS rt FROM cur
+  UNION ALL
+  SELECT post_id, lower(unnest(regexp_extract_all(text, 'RT @([\p{L}\p{N}_]+):', 1))), 1
+  FROM cur
+), t AS (
+  SELECT handle, sum(1 - rt) AS n, sum(rt) AS retweets, count(DISTINCT post_id) AS posts
+  FROM m GROUP BY handle
+)
+SELECT handle, n::BIGINT AS n, retweets::BIGINT AS retweets, posts,
+       (row_number() OVER (ORDER BY n DESC, handle ASC))::INTEGER AS rank
+FROM t
+"""
+
+URL_HOST_COUNTS_SQL = CURRENT_POSTS_CTE + r"""
+, l AS (
+  SELECT post_id, user_id,
+         regexp_replace(lower(unnest(regexp_extract_all(text, '(?i)https?://([A-Za-z0-9.\-]+)', 1))),
+                        '^www\.', '') AS host
+  FROM cur
+)
+SELECT host, count(*) AS links, count(DISTINCT post_id) AS posts, count(DISTINCT user_id) AS users
+FROM l GROUP BY host
+"""
