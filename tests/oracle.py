@@ -2,51 +2,51 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
 
 import duckdb
-import pandas as pd
 
 
-def duck(sql: str, root: str) -> pd.DataFrame:
+def duck(sql: str, root: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for path in glob.glob(os.path.join(root, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
 
 
 def _norm(v):
-    if v is None:
-        return None
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
-    if hasattr(v, "tolist"):
-        v = v.tolist()
-        return tuple(_norm(x) for x in v) if isinstance(v, list) else _norm(v)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     return v
 
 
-def rows(df: pd.DataFrame) -> list[tuple]:
-    out = [tuple(_norm(v) if not (isinstance(v, float) and math.isnan(v)) else None
-                 for v in r) for r in df.itertuples(index=False)]
-    out = [tuple(None if (x is pd.NaT) else x for x in r) for r in out]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0)
-                                           for x in r))
+def _key(r):
+    return tuple((x is None, str(x)) for x in r)
+
+
+def normalised(rows) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
 def assert_same(spark_df, sql: str, root: str) -> None:
-    expected = duck(sql, root)
-    got = spark_df.toPandas()
-    assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
-    g, e = rows(got), rows(expected)
+    cols, expected = duck(sql, root)
+    assert spark_df.columns == cols, (spark_df.columns, cols)
+    g, e = normalised(spark_df.collect()), normalised(expected)
     assert len(g) == len(e), (len(g), len(e))
     for a, b in zip(g, e):
         assert a == b, (a, b)
