@@ -103,7 +103,7 @@ def mention_counts(spark: SparkSession, root: str) -> DataFrame:
     totals = per_post.groupBy("handle").agg(
         F.sum("n").alias("n"), F.sum("retweets").alias("retweets"),
         F.count(F.lit(1)).alias("posts"))
-    ranked = global_rank(totals, [F.col("n").desc(), F.col("handle").asc()])
+    ranked = global_rank(totals, [F.col("n").desc(), F.col("handle").asc()], rank_type="int")
     return ranked.select("handle", "n", "retweets", "posts", "rank")
 
 
