@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions import scoring
+from postlens.functions.adapters import Scorer, punctuation_scorer, scorer_udf
 from postlens.functions.text import clean_text as clean_expr
 from postlens.operators.dedup import current_posts as collapse_versions
 from postlens.plans.common import current, lexicon, posts
+from postlens.sources.tables import read_table
 
 THRESHOLD_LABELS = (-1, 0, 1)
 
@@ -72,6 +74,42 @@ def sentiment_distribution(spark: SparkSession, root: str) -> DataFrame:
     return out.select(F.col("label").cast("int"), "n", "share")
 
 
+def document_polarity(spark: SparkSession, root: str) -> DataFrame:
+    """Lexicon scores and token counts of every document, whatever its length.
+
+    Documents of up to tens of thousands of words are scored by the same row-local
+    expression as posts; each document is one row, so a long one costs one task a longer
+    array, never a shuffle.
+    """
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    scored = scoring.score(docs, lexicon(spark, root), "text", with_tokens=True)
+    return scored.select("doc_id", "tokens", "neg", "neu", "pos", "compound")
+
+
+def conversation_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Per conversation and role: scored turns, mean compound, turn range, last turn's score.
+
+    One grouped aggregation on (conv_id, role) with partial combination; the last turn's
+    compound is the minimum of (-turn, compound), so the largest turn wins and ties take the
+    smallest compound.
+    """
+    conv = read_table(spark, root, "conversations").where(F.col("text").isNotNull())
+    scored = scoring.compound_only(conv, lexicon(spark, root), "text")
+    return scored.groupBy("conv_id", "role").agg(
+        F.count(F.lit(1)).alias("turns"), F.avg("compound").alias("mean_compound"),
+        F.min("turn").alias("first_turn"), F.max("turn").alias("last_turn"),
+        F.min(F.struct((-F.col("turn")).alias("t"), F.col("compound").alias("c")))["c"]
+        .alias("last_compound"))
+
+
+def custom_scorer(spark: SparkSession, root: str, fn: Scorer = punctuation_scorer) -> DataFrame:
+    """Score post rows with a user-supplied scorer through the typed adapter, then label them."""
+    scored = posts(spark, root).select("post_id", "received_at",
+                                       scorer_udf(fn)("text").alias("_s"))
+    return scored.select("post_id", "received_at", "_s.neg", "_s.neu", "_s.pos", "_s.compound",
+                         scoring.threshold_label("_s.compound").alias("label"))
+
+
 # Reference SQL (DuckDB) for current posts, used by the tests as an independent check.
 CURRENT_POSTS_SQL = """
 SELECT post_id, user_id, created_at, received_at, lang, lon, lat, text,
