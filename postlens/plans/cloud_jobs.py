@@ -16,6 +16,7 @@ from postlens.functions import text as T
 from postlens.operators.ranking import bounded_broadcast, top_k_per_group
 from postlens.plans.common import (current, labelled, lexicon, stop_words,
                                    without_stop_words)
+from postlens.plans.report_jobs import SCORED_CURRENT_SQL
 
 TOP_HASHTAGS = 10
 TOP_TERMS = 50
@@ -112,3 +113,13 @@ def scorer_lexicon_coverage(spark: SparkSession, root: str) -> DataFrame:
     return per_term.select("term", "valence", "n", "posts",
                            (F.col("valence") * F.col("n")).alias("contribution"),
                            F.row_number().over(w).cast("int").alias("rank"))
+
+
+# Reference SQL (DuckDB) for lexicon coverage, built on the scoring tokens of current posts.
+SCORER_LEXICON_COVERAGE_SQL = SCORED_CURRENT_SQL + """
+, m AS (SELECT toks.post_id, lex.term, lex.v FROM toks JOIN lex ON lower(toks.tok) = lex.term),
+c AS (SELECT term, v AS valence, count(*) AS n, count(DISTINCT post_id) AS posts FROM m GROUP BY 1, 2)
+SELECT term, valence, n, posts, valence * n AS contribution,
+       CAST(row_number() OVER (ORDER BY n DESC, term) AS INTEGER) AS rank
+FROM c
+"""

@@ -225,3 +225,158 @@ def sample_posts_per_day(spark: SparkSession, root: str, fraction: float = 0.01)
     u = F.shiftrightunsigned(F.xxhash64("post_id"), 11).cast("double") / F.lit(float(1 << 53))
     return cur.where(u < fraction).select(utc_day("created_at").alias("day"), "post_id", "user_id",
                                           "created_at", "received_at", "text")
+
+
+# Reference SQL (DuckDB) for the report jobs, used by the tests as an independent check.
+# SCORED_CURRENT_SQL defines ``cur`` (current posts), ``lex`` (the folded lexicon), ``toks``
+# (scoring tokens per post) and ``lab`` (current posts with compound and threshold label).
+SCORED_CURRENT_SQL = r"""
+WITH cur AS (
+  SELECT * FROM posts
+  QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY received_at DESC) = 1
+), lex AS (
+  SELECT lower(term) AS term, avg(valence) AS v FROM lexicon
+  WHERE NOT regexp_matches(term, '\s') GROUP BY 1
+), pieces AS (
+  SELECT post_id, unnest(string_split_regex(text, '[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}]+')) AS t
+  FROM cur WHERE text IS NOT NULL
+), toks AS (
+  SELECT post_id, CASE WHEN length(s) <= 2 THEN t ELSE s END AS tok
+  FROM (SELECT post_id, t, regexp_replace(t, '^[[:punct:]]+|[[:punct:]]+$', '', 'g') AS s
+        FROM pieces WHERE t <> '')
+), sums AS (
+  SELECT post_id, sum(coalesce(lex.v, 0.0)) AS s FROM toks LEFT JOIN lex ON lower(toks.tok) = lex.term
+  GROUP BY post_id
+), scored AS (
+  SELECT cur.*, CASE WHEN cur.text IS NULL THEN NULL
+    ELSE round(coalesce(sums.s, 0.0) / sqrt(coalesce(sums.s, 0.0) * coalesce(sums.s, 0.0) + 15), 4)
+    END AS compound
+  FROM cur LEFT JOIN sums USING (post_id)
+), lab AS (
+  SELECT *, CASE WHEN compound >= 0.05 THEN 1 WHEN compound <= -0.05 THEN -1 ELSE 0 END AS label
+  FROM scored
+)"""
+
+TAG_SET_SQL = r"list_distinct(list_transform(regexp_extract_all(text, '#([\p{L}\p{N}_]+)', 1), lambda x: lower(x)))"
+RETWEET_SQL = r"coalesce(regexp_matches(text, 'RT @[\p{L}\p{N}_]+:'), false)"
+
+HOURLY_SENTIMENT_TREND_SQL = SCORED_CURRENT_SQL + """
+SELECT date_trunc('hour', created_at) AS hour, count(*) AS posts,
+       count(*) FILTER (WHERE label = 1) AS positive, count(*) FILTER (WHERE label = 0) AS neutral,
+       count(*) FILTER (WHERE label = -1) AS negative, avg(compound) AS mean_compound
+FROM lab WHERE created_at IS NOT NULL AND text IS NOT NULL GROUP BY 1
+"""
+
+HASHTAG_SENTIMENT_DAILY_SQL = SCORED_CURRENT_SQL + f"""
+SELECT CAST(created_at AS DATE) AS day, tag, count(*) AS posts, count(DISTINCT user_id) AS users,
+       avg(compound) AS mean_compound
+FROM (SELECT *, unnest({TAG_SET_SQL}) AS tag FROM lab
+      WHERE created_at IS NOT NULL AND text IS NOT NULL)
+GROUP BY 1, 2
+"""
+
+GEO_CELL_SENTIMENT_SQL = SCORED_CURRENT_SQL + """
+SELECT floor(lon * 10) / 10 AS cell_lon, floor(lat * 10) / 10 AS cell_lat, count(*) AS posts,
+       avg(compound) AS mean_compound, count(*) FILTER (WHERE label = 1) AS positive,
+       count(*) FILTER (WHERE label = -1) AS negative
+FROM lab
+WHERE text IS NOT NULL AND lon IS NOT NULL AND lat IS NOT NULL AND NOT (lon = 0 AND lat = 0)
+  AND lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90
+GROUP BY 1, 2
+"""
+
+USER_SENTIMENT_PROFILE_SQL = SCORED_CURRENT_SQL + f"""
+SELECT user_id, count(*) AS posts, count(*) FILTER (WHERE {RETWEET_SQL}) AS retweets,
+       avg(compound) AS mean_compound, count(*) FILTER (WHERE label = 1) AS positive,
+       count(*) FILTER (WHERE label = -1) AS negative,
+       min(created_at) AS first_post, max(created_at) AS last_post
+FROM lab WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+RETWEET_SHARE_HOURLY_SQL = SCORED_CURRENT_SQL + f"""
+SELECT date_trunc('hour', created_at) AS hour, count(*) AS posts,
+       count(*) FILTER (WHERE {RETWEET_SQL}) AS retweets,
+       count(*) FILTER (WHERE {RETWEET_SQL}) / count(*) AS share
+FROM cur WHERE created_at IS NOT NULL GROUP BY 1
+"""
+
+KEYWORD_SENTIMENT_DAILY_SQL = SCORED_CURRENT_SQL + r"""
+, kw AS (SELECT unnest(['Kelsar', 'Tovrin', 'Metroline', 'Dunmere']) AS keyword)
+SELECT CAST(created_at AS DATE) AS day, keyword, count(*) AS posts, avg(compound) AS mean_compound
+FROM lab, kw
+WHERE created_at IS NOT NULL AND text IS NOT NULL
+  AND list_contains(list_transform(regexp_extract_all(text, '[\p{L}\p{N}_]+'), lambda x: lower(x)),
+                    lower(keyword))
+GROUP BY 1, 2
+"""
+
+SENTIMENT_BY_LANGUAGE_SQL = SCORED_CURRENT_SQL + """
+SELECT coalesce(split_part(lower(lang), '-', 1), 'und') AS lang_norm, count(*) AS posts,
+       avg(compound) AS mean_compound, count(*) FILTER (WHERE label = 1) AS positive,
+       count(*) FILTER (WHERE label = 0) AS neutral, count(*) FILTER (WHERE label = -1) AS negative
+FROM lab WHERE text IS NOT NULL GROUP BY 1
+"""
+
+TRENDING_HASHTAGS_SQL = SCORED_CURRENT_SQL + f"""
+, c AS (
+  SELECT CAST(created_at AS DATE) AS day, tag, count(*) AS posts
+  FROM (SELECT created_at, unnest({TAG_SET_SQL}) AS tag FROM cur WHERE created_at IS NOT NULL)
+  GROUP BY 1, 2
+), f AS (SELECT min(CAST(created_at AS DATE)) AS d0 FROM cur WHERE created_at IS NOT NULL),
+b AS (
+  SELECT c.day, c.tag, c.posts,
+         coalesce((SELECT sum(c2.posts) FROM c c2
+                   WHERE c2.tag = c.tag AND c2.day >= c.day - 7 AND c2.day < c.day), 0) / 7.0 AS baseline
+  FROM c, f WHERE c.day - 7 >= f.d0
+)
+SELECT day, tag, posts, baseline, posts / (baseline + 1) AS ratio FROM b
+WHERE posts >= 20 AND posts >= 3 * baseline + 1
+"""
+
+HASHTAG_COOCCURRENCE_SQL = SCORED_CURRENT_SQL + f"""
+, t AS (SELECT post_id, unnest({TAG_SET_SQL}) AS tag FROM cur),
+tp AS (SELECT tag, count(*) AS n FROM t GROUP BY tag),
+pr AS (
+  SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS posts
+  FROM t a JOIN t b ON a.post_id = b.post_id AND a.tag < b.tag
+  GROUP BY 1, 2 HAVING count(*) >= 2
+)
+SELECT tag_a, tag_b, posts, posts / (na.n + nb.n - posts) AS jaccard
+FROM pr JOIN tp na ON na.tag = tag_a JOIN tp nb ON nb.tag = tag_b
+"""
+
+ARRIVAL_LAG_PROFILE_SQL = """
+WITH first AS (
+  SELECT * FROM posts WHERE created_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY received_at) = 1
+), l AS (
+  SELECT CAST(created_at AS DATE) AS day, (epoch_us(received_at) - epoch_us(created_at)) / 1e6 AS lag
+  FROM first
+)
+SELECT day, count(*) AS posts, count(*) FILTER (WHERE lag < 0) AS negative,
+       count(*) FILTER (WHERE lag > 60) AS over_1m, count(*) FILTER (WHERE lag > 3600) AS over_1h,
+       count(*) FILTER (WHERE lag > 86400) AS over_1d, max(lag) AS max_lag,
+       list_sort(list(lag))[CAST(ceil(count(*) / 2) AS BIGINT)] AS median_lag
+FROM l GROUP BY day
+"""
+
+DELIVERY_QUALITY_DAILY_SQL = """
+WITH p AS (SELECT *, CAST(received_at AS DATE) AS day FROM posts),
+e AS (
+  SELECT p.day, p.post_id,
+         EXISTS (SELECT 1 FROM posts q WHERE q.post_id = p.post_id AND q.received_at < p.received_at
+                 AND q.text IS DISTINCT FROM p.text) AS edit
+  FROM p
+), per_day AS (
+  SELECT day, count(*) AS rows, count(DISTINCT post_id) AS distinct_posts,
+         count(*) FILTER (WHERE edit) AS edits
+  FROM e GROUP BY day
+), rep AS (
+  SELECT day, sum(k - 1) AS replays
+  FROM (SELECT day, count(*) AS k FROM p
+        GROUP BY post_id, user_id, created_at, received_at, lang, lon, lat, text, day)
+  GROUP BY day
+)
+SELECT day, rows, distinct_posts, CAST(replays AS BIGINT) AS replays, edits
+FROM per_day JOIN rep USING (day)
+"""

@@ -56,3 +56,12 @@ def approx_compound_quantiles(spark: SparkSession, root: str,
         F.coalesce(F.col("label").cast("string"), F.lit("all")).alias("group"),
         F.explode(F.arrays_zip(qs.alias("q"), F.col("_v").alias("value"))).alias("_z")
     ).select("group", F.col("_z.q").alias("q"), F.col("_z.value").alias("value"))
+
+
+# Reference SQL (DuckDB): exact tag counts meet the heavy-hitter bounds exactly.
+APPROX_TOP_HASHTAGS_SQL = r"""
+WITH o AS (SELECT lower(unnest(regexp_extract_all(text, '#([\p{L}\p{N}_]+)', 1))) AS tag FROM posts),
+c AS (SELECT tag, count(*) AS n_est FROM o GROUP BY tag)
+SELECT tag, n_est, CAST(row_number() OVER (ORDER BY n_est DESC, tag) AS INTEGER) AS rank
+FROM c WHERE n_est > (SELECT sum(n_est) FROM c) * 0.001
+"""

@@ -25,7 +25,7 @@ def _norm(v):
     if isinstance(v, datetime.datetime) and v.tzinfo is not None:
         return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):
@@ -36,17 +36,26 @@ def _norm(v):
 
 
 def _key(r):
-    return tuple((x is None, str(x)) for x in r)
+    return tuple((x is None, f"{x:.6e}" if isinstance(x, float) else str(x)) for x in r)
 
 
 def normalised(rows) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same(spark_df, sql: str, root: str) -> None:
+    """Same columns and the same multiset of rows; floats equal up to rounding noise."""
     cols, expected = duck(sql, root)
     assert spark_df.columns == cols, (spark_df.columns, cols)
     g, e = normalised(spark_df.collect()), normalised(expected)
     assert len(g) == len(e), (len(g), len(e))
     for a, b in zip(g, e):
-        assert a == b, (a, b)
+        assert _close(a, b), (a, b)
