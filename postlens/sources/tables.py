@@ -58,9 +58,28 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+# Fixed word lists: small by construction, never spread.
+WORD_LISTS = ("lexicon", "modifiers", "stop_words")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` from the data folder ``root``."""
-    return spark.read.parquet(table_path(root, name))
+    """Read table ``name`` from the data folder ``root``, spread over the cluster if needed."""
+    df = spark.read.parquet(table_path(root, name))
+    return df if name in WORD_LISTS else spread(df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's parallelism when its scan has fewer splits.
+
+    A large table is read in many splits and is returned unchanged.  A table stored as a
+    few large row groups would otherwise run all its row-local work (scoring, parsing,
+    regular expressions) in a handful of tasks; an explicit partition count is kept by
+    adaptive execution.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
 
 
 def read_stream(spark: SparkSession, root: str, name: str, max_files: int = 1) -> DataFrame:
