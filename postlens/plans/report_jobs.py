@@ -60,9 +60,14 @@ def hashtag_sentiment_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_tag_posts(spark: SparkSession, root: str) -> DataFrame:
-    """Posts per (UTC day, lower-cased hashtag) over current posts with a posting time."""
+    """Posts per (UTC day, lower-cased hashtag) over current posts with a posting time.
+
+    Each post also adds one row with a null tag, so the result holds every posting day,
+    including days whose posts carry no hashtag.
+    """
     cur = current(spark, root).where(F.col("created_at").isNotNull())
-    return (cur.select(utc_day("created_at").alias("day"), F.explode(T.tag_set("text")).alias("tag"))
+    tags = F.concat(T.tag_set("text"), F.array(F.lit(None).cast("string")))
+    return (cur.select(utc_day("created_at").alias("day"), F.explode(tags).alias("tag"))
             .groupBy("day", "tag").agg(F.count(F.lit(1)).alias("posts")))
 
 
@@ -72,11 +77,13 @@ def trending_hashtags(spark: SparkSession, root: str, min_posts: int = 20,
 
     The trailing mean covers the ``days`` preceding days (absent days count 0) and exists only
     once ``days`` full days of data precede.  The window runs per tag over its daily counts,
-    which hold at most one row per day, so even the busiest tag is a handful of rows.
+    which hold at most one row per day, so even the busiest tag is a handful of rows.  The
+    first posting day is a scalar subquery over the same daily counts, so both branches
+    share one shuffle.
     """
-    counts = daily_tag_posts(spark, root).withColumn("_d", F.unix_date("day"))
-    cur = current(spark, root).where(F.col("created_at").isNotNull())
-    first_day = cur.select(F.min(F.unix_date(utc_day("created_at")))).scalar()
+    all_counts = daily_tag_posts(spark, root).withColumn("_d", F.unix_date("day"))
+    first_day = all_counts.select(F.min("_d")).scalar()
+    counts = all_counts.where(F.col("tag").isNotNull())
     w = Window.partitionBy("tag").orderBy("_d").rangeBetween(-days, -1)
     baseline = F.coalesce(F.sum("posts").over(w), F.lit(0)) / F.lit(float(days))
     return (counts.withColumn("baseline", baseline)
