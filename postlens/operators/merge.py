@@ -1,12 +1,20 @@
 """Keyed merge of arriving rows into a persistent current-state table.
 
-Without a transactional table format, the table is kept as numbered versions under one
-folder: merging batch ``b`` reads version ``b - 1``, keeps the latest row per key over it
-and the batch, and writes version ``b`` in full.  Writing a version is an overwrite of its
-own folder, so re-running batch ``b`` after a failure rewrites the same rows and changes
-nothing; a reader always takes the newest version whose write finished (Spark's
-``_SUCCESS`` marker).  The merge is one shuffle on the key; the target and the batch are
-both pre-shuffled only once, and rows of one key never meet more than a few copies.
+The target is a Parquet table partitioned by a coarse span of the key: post ids are
+time-ordered, so ``key >> SPAN_BITS`` groups posts written within about 18 hours.  A batch
+of arrivals touches the spans of recently written posts plus the few old posts that were
+edited or arrived late, and a merge rewrites only those spans:
+
+1. read the target rows of the touched spans (static partition pruning on a short list);
+2. keep the greatest ``order`` per key over them and the batch (one shuffle on the key);
+3. cut the lineage with ``checkpoint()``, so the write no longer depends on the files it
+   replaces, and overwrite just those partitions (dynamic partition overwrite).
+
+"Greatest arrival wins" is idempotent, so re-running a batch after a failure rewrites the
+same rows, and a failure before the commit leaves the old partitions in place.
+
+Helpers for numbered snapshot folders (``v=<n>``), used by the streaming jobs for
+per-batch outputs, live here too.
 """
 
 from __future__ import annotations
@@ -17,23 +25,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.operators.dedup import latest_version
+from postlens.sources.tables import ensure_checkpoint_dir
+
+SPAN_BITS = 48
+SPAN = "_span"
 
 
 def version_path(table: str, version: int) -> str:
     return os.path.join(table, f"v={version:010d}")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+    return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    """Versions of ``table`` whose write finished, oldest first."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Numbered folders of ``table`` whose write finished (``_SUCCESS``), oldest first."""
+    jvm, root, fs = _fs(spark, table)
     if not fs.exists(root):
         return []
     out = []
@@ -45,25 +55,36 @@ def committed_versions(spark: SparkSession, table: str) -> list[int]:
     return sorted(out)
 
 
+def table_exists(spark: SparkSession, table: str) -> bool:
+    """True once a merge has committed a partition of ``table``."""
+    _, root, fs = _fs(spark, table)
+    return bool(fs.exists(root)) and any(
+        st.isDirectory() and st.getPath().getName().startswith(SPAN + "=")
+        for st in fs.listStatus(root))
+
+
 def read_current(spark: SparkSession, table: str, schema) -> DataFrame:
-    """The newest committed version of ``table`` (empty with ``schema`` if none)."""
-    versions = committed_versions(spark, table)
-    if not versions:
+    """The merged table without its span column (empty with ``schema`` if never written)."""
+    if not table_exists(spark, table):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(table, versions[-1]))
+    return spark.read.parquet(table).select(*[f.name for f in schema.fields])
 
 
-def merge_batch(batch: DataFrame, table: str, version: int, key: str = "post_id",
+def merge_batch(batch: DataFrame, table: str, key: str = "post_id",
                 order: str = "received_at") -> None:
-    """Merge ``batch`` into ``table`` as ``version``: the greatest ``order`` per ``key`` wins.
-
-    Version ``version`` is built from the newest committed version below it, so replaying a
-    batch rebuilds the same version.
-    """
+    """Merge ``batch`` into ``table``: per ``key`` the row with the greatest ``order`` wins."""
     spark = batch.sparkSession
-    below = [v for v in committed_versions(spark, table) if v < version]
-    merged = batch
-    if below:
-        merged = spark.read.schema(batch.schema).parquet(version_path(table, below[-1])) \
-            .unionByName(batch)
-    latest_version(merged, key, order).write.mode("overwrite").parquet(version_path(table, version))
+    columns = batch.columns
+    incoming = batch.withColumn(SPAN, F.shiftright(F.col(key), SPAN_BITS))
+    merged = incoming
+    if table_exists(spark, table):
+        spans = [r[SPAN] for r in incoming.select(SPAN).distinct().collect()]
+        if not spans:
+            return
+        touched = spark.read.parquet(table).where(F.col(SPAN).isin(spans)) \
+            .select(*columns, SPAN)
+        merged = touched.unionByName(incoming)
+    ensure_checkpoint_dir(spark)
+    result = latest_version(merged, key, order).checkpoint()
+    result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(SPAN).parquet(table)

@@ -87,14 +87,15 @@ def post_line_sink(spark: SparkSession, root: str) -> DataFrame:
 def posts_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge posts into a keyed current-state table one UTC arrival day at a time.
 
-    Each day is one merge (see :mod:`postlens.operators.merge`); the list of days is a
-    small aggregate.  The final version is returned.
+    Each day is one merge that rewrites only the id spans the day touches (see
+    :mod:`postlens.operators.merge`); the list of days is a small aggregate.  The merged
+    table is returned.
     """
     table = work_dir(spark, "posts_upsert")
     p = posts(spark, root).withColumn("_day", utc_day("received_at"))
     days = [r["_day"] for r in p.select("_day").distinct().orderBy("_day").collect()]
-    for i, day in enumerate(days, start=1):
-        merge_batch(p.where(F.col("_day") == F.lit(day)).drop("_day"), table, i)
+    for day in days:
+        merge_batch(p.where(F.col("_day") == F.lit(day)).drop("_day"), table)
     return read_current(spark, table, POSTS_SCHEMA)
 
 

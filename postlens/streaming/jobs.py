@@ -242,10 +242,10 @@ def start_stream_dedup_posts(spark: SparkSession, root: str, base: str,
 
 def start_stream_posts_upsert(spark: SparkSession, root: str, base: str,
                               trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
-    """Merge each micro-batch into a keyed current-state table (version = batch id)."""
+    """Merge each micro-batch into a keyed current-state table; a replayed batch changes nothing."""
     out = output_of(base)
     posts = read_stream(spark, root, "posts")
-    return start(posts.writeStream.foreachBatch(lambda df, b: merge_batch(df, out, b)), base, trigger)
+    return start(posts.writeStream.foreachBatch(lambda df, b: merge_batch(df, out)), base, trigger)
 
 
 def start_stream_feed_ingest(spark: SparkSession, root: str, base: str,

@@ -104,3 +104,25 @@ def test_posts_upsert_keeps_latest_arrival(spark, data_root):
             latest[r["post_id"]] = r
     got = {r.post_id: r.asDict() for r in archive_jobs.posts_upsert(spark, root).collect()}
     assert got == latest
+
+
+def test_merge_is_idempotent_and_split_free(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from postlens.operators.merge import merge_batch, read_current
+    from postlens.plans.common import posts
+    from postlens.sources.tables import POSTS_SCHEMA, work_dir
+
+    root = os.path.join(data_root, "odd")
+    p = posts(spark, root)
+    whole, halves = work_dir(spark, "test_merge_whole"), work_dir(spark, "test_merge_halves")
+    merge_batch(p, whole)
+    late = F.col("received_at") >= F.lit(datetime.datetime(2026, 6, 8))
+    merge_batch(p.where(late), halves)
+    merge_batch(p.where(~late), halves)
+    merge_batch(p.where(~late), halves)
+
+    def rows(t):
+        return sorted(tuple(r) for r in read_current(spark, t, POSTS_SCHEMA).collect())
+
+    assert rows(whole) == rows(halves)
