@@ -115,7 +115,7 @@ def approx_distinct_posters_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_dedup_posts(spark: SparkSession, root: str) -> DataFrame:
     base = _run(spark, "stream_dedup_posts", jobs.start_stream_dedup_posts, root=root)
-    return read_batches(spark, output_of(base)).drop("v")
+    return read_batches(spark, output_of(base)).select(*POSTS_SCHEMA.fieldNames())
 
 
 def stream_posts_upsert(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,8 @@ from postlens.functions import text as T
 from postlens.functions.timeutil import utc_day, utc_hour, window_end
 from postlens.operators.dedup import first_version
 from postlens.operators.filters import FeedFilter
-from postlens.operators.merge import committed_versions, merge_batch, version_path
+from postlens.operators.merge import (SPAN, SPAN_BITS, committed_versions, merge_batch,
+                                      version_path)
 from postlens.operators.ranking import top_k_per_group
 from postlens.plans.common import lexicon
 from postlens.plans.feed_jobs import INGEST_COLUMNS, LINE_KEY
@@ -221,21 +222,24 @@ def start_stream_dedup_posts(spark: SparkSession, root: str, base: str,
     """Append the first arrival of each post_id; later deliveries are dropped.
 
     Inside a batch the earliest arrival per post_id wins; ids already written by earlier
-    batches are removed with an anti-join on the output's earlier batch folders, which are
-    the checkpoint of seen ids.  Batch ``b`` only reads folders below ``b``, so a replay
-    rewrites the same rows.
+    batches are removed with an anti-join against the output, which is the record of seen
+    ids.  Each batch's output is partitioned by the post_id span (as in the keyed merge), so
+    a batch reads only the spans it touches.  Batch ``b`` only reads folders below ``b``, so
+    a replay rewrites the same rows.
     """
     out = output_of(base)
     posts = read_stream(spark, root, "posts")
 
     def write(df: DataFrame, batch_id: int) -> None:
-        firsts = first_version(df)
         s = df.sparkSession
+        firsts = first_version(df).withColumn(SPAN, F.shiftright("post_id", SPAN_BITS))
         earlier = [version_path(out, v) for v in committed_versions(s, out) if v < batch_id]
         if earlier:
-            seen = s.read.parquet(*earlier).select("post_id")
+            spans = [r[SPAN] for r in firsts.select(SPAN).distinct().collect()]
+            seen = s.read.option("basePath", out).parquet(*earlier) \
+                .where(F.col(SPAN).isin(spans)).select("post_id")
             firsts = firsts.join(seen, "post_id", "left_anti")
-        firsts.write.mode("overwrite").parquet(version_path(out, batch_id))
+        firsts.write.mode("overwrite").partitionBy(SPAN).parquet(version_path(out, batch_id))
 
     return start(posts.writeStream.foreachBatch(write), base, trigger)
 

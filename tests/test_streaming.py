@@ -10,11 +10,12 @@ from postlens.functions import scoring
 from postlens.functions import text as T
 from postlens.functions.timeutil import window_end
 from postlens.operators.dedup import first_version, latest_version
+from postlens.operators.merge import committed_versions, read_current
 from postlens.plans import feed_jobs, stream_jobs
 from postlens.plans.common import lexicon
 from postlens.sources.tables import read_table, work_dir
 from postlens.streaming import jobs
-from postlens.streaming.runner import UNTIL_DONE, output_of, run_to_end
+from postlens.streaming.runner import UNTIL_DONE, output_of, read_batches, run_to_end
 
 
 def _bag(df, cols):
@@ -59,7 +60,7 @@ def test_stream_hashtag_totals_equal_batch_counts(spark, sf001):
 def test_stream_archive_reads_back(spark, sf001):
     base = work_dir(spark, "test_stream_archive")
     run_to_end(jobs.start_stream_archive(spark, sf001, base, trigger=UNTIL_DONE))
-    index = stream_jobs.read_batches(spark, output_of(base) + "/index")
+    index = read_batches(spark, output_of(base) + "/index")
     back = stream_jobs.stream_archive_read_back(spark, base)
     lines = read_table(spark, sf001, "text_lines").select(
         window_end("arrived_at", 2).alias("time"), F.col("value").alias("text"))
@@ -102,3 +103,27 @@ def test_restart_neither_loses_nor_repeats(spark, sf001):
     for _ in range(2):
         run_to_end(jobs.start_stream_scored_posts(spark, sf001, base, trigger=UNTIL_DONE))
     assert spark.read.parquet(output_of(base)).count() == read_table(spark, sf001, "posts").count()
+
+
+def test_post_streams_across_many_batches(spark, data_root):
+    """Posts landed as one file per arrival day, so every day is its own micro-batch."""
+    import os
+    import time
+
+    root = os.path.join(data_root, "odd")
+    folder = work_dir(spark, "test_many_batches")
+    posts = read_table(spark, root, "posts")
+    days = sorted(r.d for r in posts.select(F.to_date("received_at").alias("d")).distinct().collect())
+    for i, d in enumerate(days):
+        posts.where(F.to_date("received_at") == F.lit(d)).coalesce(1).write \
+            .parquet(os.path.join(folder, "posts.parquet", f"day={i:03d}"))
+        time.sleep(0.05)
+    dedup_base, upsert_base = work_dir(spark, "test_many_dedup"), work_dir(spark, "test_many_upsert")
+    run_to_end(jobs.start_stream_dedup_posts(spark, folder, dedup_base, trigger=UNTIL_DONE))
+    run_to_end(jobs.start_stream_posts_upsert(spark, folder, upsert_base, trigger=UNTIL_DONE))
+    cols = posts.columns
+    got = read_batches(spark, output_of(dedup_base)).select(*cols)
+    assert len(committed_versions(spark, output_of(dedup_base))) == len(days)
+    assert _bag(got, cols) == _bag(first_version(posts), cols)
+    upserted = read_current(spark, output_of(upsert_base), posts.schema)
+    assert _bag(upserted, cols) == _bag(latest_version(posts), cols)
