@@ -234,6 +234,22 @@ def sample_posts_per_day(spark: SparkSession, root: str, fraction: float = 0.01)
                                           "created_at", "received_at", "text")
 
 
+
+def handle_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Per lower-cased handle mentioned in current posts: posts, mean compound, label mix.
+
+    A post counts once per distinct handle it mentions (retweet markers included, since their
+    handle is a mention too).  The aggregation combines partially before its shuffle, so a
+    handle mentioned in a third of all posts is pre-summed in every task.
+    """
+    s = scored_current(spark, root, F.col("text").isNotNull())
+    handles = F.array_distinct(F.transform(T.mentions("text"), F.lower))
+    return (s.select(F.explode(handles).alias("handle"), "compound", "label")
+            .groupBy("handle").agg(F.count(F.lit(1)).alias("posts"),
+                                   F.avg("compound").alias("mean_compound"),
+                                   _count_if(F.col("label") == 1).alias("positive"),
+                                   _count_if(F.col("label") == -1).alias("negative")))
+
 # Reference SQL (DuckDB) for the report jobs, used by the tests as an independent check.
 # SCORED_CURRENT_SQL defines ``cur`` (current posts), ``lex`` (the folded lexicon), ``toks``
 # (scoring tokens per post) and ``lab`` (current posts with compound and threshold label).
@@ -387,3 +403,13 @@ e AS (
 SELECT day, rows, distinct_posts, CAST(replays AS BIGINT) AS replays, edits
 FROM per_day JOIN rep USING (day)
 """
+
+HANDLE_SENTIMENT_SQL = SCORED_CURRENT_SQL + r"""
+SELECT handle, count(*) AS posts, avg(compound) AS mean_compound,
+       count(*) FILTER (WHERE label = 1) AS positive, count(*) FILTER (WHERE label = -1) AS negative
+FROM (SELECT compound, label,
+             unnest(list_distinct(list_transform(regexp_extract_all(text, '@([\p{L}\p{N}_]+)', 1),
+                                                 lambda x: lower(x)))) AS handle
+      FROM lab WHERE text IS NOT NULL)
+GROUP BY handle
+"""

@@ -21,6 +21,7 @@ CASES = {
     "hashtag_cooccurrence": (report_jobs.hashtag_cooccurrence, report_jobs.HASHTAG_COOCCURRENCE_SQL),
     "arrival_lag_profile": (report_jobs.arrival_lag_profile, report_jobs.ARRIVAL_LAG_PROFILE_SQL),
     "delivery_quality_daily": (report_jobs.delivery_quality_daily, report_jobs.DELIVERY_QUALITY_DAILY_SQL),
+    "handle_sentiment": (report_jobs.handle_sentiment, report_jobs.HANDLE_SENTIMENT_SQL),
     "approx_top_hashtags": (sketch_jobs.approx_top_hashtags, sketch_jobs.APPROX_TOP_HASHTAGS_SQL),
     "scorer_lexicon_coverage": (cloud_jobs.scorer_lexicon_coverage, cloud_jobs.SCORER_LEXICON_COVERAGE_SQL),
 }
