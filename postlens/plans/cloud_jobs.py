@@ -60,6 +60,43 @@ def top_terms_by_sentiment(spark: SparkSession, root: str, k: int = TOP_TERMS) -
                          (F.col("n") / top).alias("weight"))
 
 
+
+def fold_terms(counts: DataFrame, group: str = "label") -> DataFrame:
+    """Fold term counts as word clouds show them: case variants and plurals merge.
+
+    Within each ``group``, terms equal ignoring case are one entry, shown in its most
+    frequent spelling (ties: the smallest spelling); a lower-cased term ending in ``s`` but not
+    ``ss`` whose singular also occurs is merged into the singular, its spellings losing the
+    ``s``.  Everything is grouped aggregation on (group, term) keys, with one join against
+    the distinct lower-cased terms to find the singulars.
+    """
+    low = counts.withColumn("_low", F.lower("term"))
+    singulars = low.select(group, F.col("_low").alias("_single")).distinct()
+    plural = F.col("_low").endswith("s") & ~F.col("_low").endswith("ss")
+    stem = F.expr("substring(_low, 1, length(_low) - 1)")
+    marked = low.withColumn("_stem", F.when(plural, stem)).join(
+        singulars.withColumnRenamed("_single", "_stem").withColumn("_has", F.lit(True)),
+        [group, "_stem"], "left")
+    folded = marked.select(
+        group, "n",
+        F.when(F.col("_has"), F.col("_stem")).otherwise(F.col("_low")).alias("_key"),
+        F.when(F.col("_has"), F.expr("substring(term, 1, length(term) - 1)"))
+        .otherwise(F.col("term")).alias("_spelling"))
+    spellings = folded.groupBy(group, "_key", "_spelling").agg(F.sum("n").alias("_n"))
+    return spellings.groupBy(group, "_key").agg(
+        F.sum("_n").alias("n"),
+        F.min(F.struct((-F.col("_n")).alias("m"), F.col("_spelling").alias("s")))["s"].alias("term")
+    ).select(group, "term", "n")
+
+
+def term_cloud(spark: SparkSession, root: str, k: int = TOP_TERMS) -> DataFrame:
+    """The word-cloud view per class: folded term counts, top ``k``, weighted by the largest."""
+    folded = fold_terms(term_counts_by_label(spark, root))
+    ranked = top_k_per_group(folded, ["label"], [F.col("n").desc(), F.col("term").asc()], k)
+    top = F.max("n").over(Window.partitionBy("label"))
+    return ranked.select("label", F.col("rank").cast("int"), "term", "n",
+                         (F.col("n") / top).alias("weight"))
+
 def bigram_collocations(spark: SparkSession, root: str, min_llr: float = 30.0) -> DataFrame:
     """Adjacent term pairs within posts whose log-likelihood ratio exceeds ``min_llr``.
 

@@ -152,3 +152,26 @@ def test_sample_posts_per_day_is_stable_and_plausible(spark, root):
     kept = collections.Counter(r["created_at"].date() for r in cur if r["post_id"] in a)
     for day, n in per_day.items():
         assert abs(kept[day] - 0.01 * n) <= 4 * math.sqrt(n * 0.01 * 0.99) + 1e-9
+
+
+def test_term_cloud_folds_case_and_plurals(spark, root):
+    stops = _stops(root)
+    counts = collections.Counter(
+        (lab, t) for _, clean, lab in _labelled(root) if lab != 0 and clean is not None
+        for t in _terms(clean) if t.lower() not in stops)
+    expected = []
+    for lab in (-1, 1):
+        variants = collections.defaultdict(collections.Counter)
+        for (g, t), n in counts.items():
+            if g == lab:
+                variants[t.lower()][t] += n
+        for key in list(variants):
+            if key.endswith("s") and not key.endswith("ss") and key[:-1] in variants:
+                for word, n in variants.pop(key).items():
+                    variants[key[:-1]][word[:-1]] += n
+        folded = {min(v.items(), key=lambda kv: (-kv[1], kv[0]))[0]: sum(v.values())
+                  for v in variants.values()}
+        top = sorted(folded.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-32-be")))[:50]
+        expected += [(lab, i + 1, t, n, n / top[0][1]) for i, (t, n) in enumerate(top)]
+    got = sorted(tuple(r) for r in cloud_jobs.term_cloud(spark, root).collect())
+    assert got == sorted(expected)
