@@ -32,29 +32,35 @@ from postlens.streaming.runner import LIVE_TRIGGER, batch_writer, output_of, sta
 ARCHIVE_SECONDS = 2
 
 
-def scored_lines(spark: SparkSession, root: str) -> DataFrame:
+def text_lines(spark: SparkSession, root: str, lines: DataFrame | None = None) -> DataFrame:
+    """The line stream: ``lines`` if given (see :mod:`postlens.sources.lines`), else the table."""
+    return lines if lines is not None else read_stream(spark, root, "text_lines")
+
+
+def scored_lines(spark: SparkSession, root: str, lines: DataFrame | None = None) -> DataFrame:
     """The line stream scored on raw text, with the live job's rounded label."""
-    lines = read_stream(spark, root, "text_lines").select("line_id", F.col("value").alias("text"))
+    lines = text_lines(spark, root, lines).select("line_id", F.col("value").alias("text"))
     scored = scoring.score(lines, lexicon(spark, root), "text")
     return scored.withColumn("label", scoring.rounded_label("compound")) \
         .select("line_id", "text", "neg", "neu", "pos", "compound", "label")
 
 
 def start_live_sentiment(spark: SparkSession, root: str, base: str, table: str = "live_sentiment",
-                         trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
+                         trigger: dict = LIVE_TRIGGER, lines: DataFrame | None = None) -> StreamingQuery:
     """Append scored lines to the queryable table ``table`` (Parquet files under ``base``)."""
-    w = scored_lines(spark, root).writeStream.format("parquet").option("path", output_of(base))
+    w = scored_lines(spark, root, lines).writeStream.format("parquet").option("path", output_of(base))
     return start(w, base, trigger, name=table, table=table)
 
 
-def label_counts_stream(spark: SparkSession, root: str) -> DataFrame:
-    return scored_lines(spark, root).groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+def label_counts_stream(spark: SparkSession, root: str, lines: DataFrame | None = None) -> DataFrame:
+    return scored_lines(spark, root, lines).groupBy("label").agg(F.count(F.lit(1)).alias("n"))
 
 
 def start_live_sentiment_counts(spark: SparkSession, root: str, base: str,
-                                trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
+                                trigger: dict = LIVE_TRIGGER,
+                                lines: DataFrame | None = None) -> StreamingQuery:
     """Running line counts per rounded label, complete mode, one snapshot per trigger."""
-    w = label_counts_stream(spark, root).writeStream.outputMode("complete") \
+    w = label_counts_stream(spark, root, lines).writeStream.outputMode("complete") \
         .foreachBatch(batch_writer(output_of(base)))
     return start(w, base, trigger)
 
@@ -72,18 +78,20 @@ def dashboard_row(counts: DataFrame) -> DataFrame:
 
 
 def start_dashboard_snapshot(spark: SparkSession, root: str, base: str,
-                             trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
+                             trigger: dict = LIVE_TRIGGER,
+                             lines: DataFrame | None = None) -> StreamingQuery:
     """Replace the dashboard snapshot after every micro-batch (one folder per batch id)."""
     write = batch_writer(output_of(base))
-    w = label_counts_stream(spark, root).writeStream.outputMode("complete") \
+    w = label_counts_stream(spark, root, lines).writeStream.outputMode("complete") \
         .foreachBatch(lambda df, b: write(dashboard_row(df), b))
     return start(w, base, trigger)
 
 
 def start_stream_hashtag_totals(spark: SparkSession, root: str, base: str,
-                                trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
+                                trigger: dict = LIVE_TRIGGER,
+                                lines: DataFrame | None = None) -> StreamingQuery:
     """Running hashtag totals, update mode: each batch logs the totals it changed."""
-    lines = read_stream(spark, root, "text_lines")
+    lines = text_lines(spark, root, lines)
     totals = lines.select(F.explode(T.hashtags("value")).alias("hashtag")) \
         .groupBy("hashtag").agg(F.count(F.lit(1)).alias("n"))
     w = totals.writeStream.outputMode("update").foreachBatch(batch_writer(output_of(base)))
@@ -111,14 +119,15 @@ def start_stream_trending_hashtags(spark: SparkSession, root: str, base: str, k:
     return start(counts.writeStream.outputMode("complete").foreachBatch(rank), base, trigger)
 
 
-def stamped_line_stream(spark: SparkSession, root: str) -> DataFrame:
-    lines = read_stream(spark, root, "text_lines")
+def stamped_line_stream(spark: SparkSession, root: str, lines: DataFrame | None = None) -> DataFrame:
+    lines = text_lines(spark, root, lines)
     return lines.select("line_id", window_end("arrived_at", ARCHIVE_SECONDS).alias("time"),
                         F.col("value").alias("text"))
 
 
 def start_stream_archive(spark: SparkSession, root: str, base: str,
-                         trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
+                         trigger: dict = LIVE_TRIGGER,
+                         lines: DataFrame | None = None) -> StreamingQuery:
     """Archive every line as a (time, text) CSV row; an index keeps line_id beside it.
 
     Each batch writes CSV part files with a header into its own folder under
@@ -132,7 +141,7 @@ def start_stream_archive(spark: SparkSession, root: str, base: str,
         df.write.mode("overwrite").parquet(version_path(os.path.join(out, "index"), batch_id))
         df.unpersist()
 
-    return start(stamped_line_stream(spark, root).writeStream.foreachBatch(write), base, trigger)
+    return start(stamped_line_stream(spark, root, lines).writeStream.foreachBatch(write), base, trigger)
 
 
 def first_line_windows(spark: SparkSession, root: str) -> DataFrame:

@@ -127,3 +127,23 @@ def test_post_streams_across_many_batches(spark, data_root):
     assert _bag(got, cols) == _bag(first_version(posts), cols)
     upserted = read_current(spark, output_of(upsert_base), posts.schema)
     assert _bag(upserted, cols) == _bag(latest_version(posts), cols)
+
+
+def test_text_file_line_source_feeds_the_live_counts(spark):
+    """Lines landed as text files (made up for the test) flow through the live counts."""
+    import os
+
+    from postlens.sources.lines import line_stream
+    from postlens.streaming.runner import read_snapshot
+
+    folder = work_dir(spark, "test_text_lines")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-0.txt"), "w", encoding="utf-8") as f:
+        f.write("what a great day\nthis is awful\n\nplain words #Go #go\n")
+    base = work_dir(spark, "test_text_counts")
+    lexicon_root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    q = jobs.start_live_sentiment_counts(spark, lexicon_root, base, trigger=UNTIL_DONE,
+                                         lines=line_stream(spark, folder))
+    run_to_end(q)
+    counts = {r.label: r.n for r in read_snapshot(spark, output_of(base)).collect()}
+    assert sum(counts.values()) == 4
