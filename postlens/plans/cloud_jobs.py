@@ -160,3 +160,64 @@ SELECT term, valence, n, posts, valence * n AS contribution,
        CAST(row_number() OVER (ORDER BY n DESC, term) AS INTEGER) AS rank
 FROM c
 """
+
+# Current posts labelled from their cleaned text (``clab``), for the reference SQL below.
+CLEAN_TEXT_SQL = (r"regexp_replace(regexp_replace(regexp_replace(text, 'RT @[\p{L}\p{N}_]*:', '', 'g'),"
+                  r" '@[\p{L}\p{N}_]*', '', 'g'), 'https?://[A-Za-z0-9./]*', '', 'g')")
+CLEAN_SCORED_CURRENT_SQL = r"""
+WITH cur AS (
+  SELECT post_id, """ + CLEAN_TEXT_SQL + r""" AS clean_text FROM posts
+  QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY received_at DESC) = 1
+), lex AS (
+  SELECT lower(term) AS term, avg(valence) AS v FROM lexicon
+  WHERE NOT regexp_matches(term, '\s') GROUP BY 1
+), pieces AS (
+  SELECT post_id, unnest(string_split_regex(clean_text, '[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}]+')) AS t
+  FROM cur WHERE clean_text IS NOT NULL
+), toks AS (
+  SELECT post_id, CASE WHEN length(s) <= 2 THEN t ELSE s END AS tok
+  FROM (SELECT post_id, t, regexp_replace(t, '^[[:punct:]]+|[[:punct:]]+$', '', 'g') AS s
+        FROM pieces WHERE t <> '')
+), sums AS (
+  SELECT post_id, sum(coalesce(lex.v, 0.0)) AS s FROM toks LEFT JOIN lex ON lower(toks.tok) = lex.term
+  GROUP BY post_id
+), clab AS (
+  SELECT cur.*, CASE WHEN c >= 0.05 THEN 1 WHEN c <= -0.05 THEN -1 ELSE 0 END AS label
+  FROM cur LEFT JOIN (
+    SELECT post_id, round(s / sqrt(s * s + 15), 4) AS c FROM sums) USING (post_id)
+)"""
+
+SENTIMENT_DISTRIBUTION_SQL = CLEAN_SCORED_CURRENT_SQL + """
+, labels AS (SELECT unnest([-1, 0, 1]) AS label),
+c AS (SELECT label, count(*) AS n FROM clab GROUP BY label)
+SELECT CAST(labels.label AS INTEGER) AS label, coalesce(c.n, 0) AS n,
+       coalesce(c.n, 0) / (SELECT count(*) FROM clab) AS share
+FROM labels LEFT JOIN c USING (label)
+"""
+
+HASHTAG_COUNTS_BY_LABEL_SQL = CLEAN_SCORED_CURRENT_SQL + r"""
+SELECT CAST(label AS INTEGER) AS label, hashtag, count(*) AS n
+FROM (SELECT label, unnest(regexp_extract_all(clean_text, '#([\p{L}\p{N}_]+)', 1)) AS hashtag
+      FROM clab WHERE label <> 0)
+GROUP BY 1, 2
+"""
+
+TOP_HASHTAGS_BY_SENTIMENT_SQL = CLEAN_SCORED_CURRENT_SQL + r"""
+, occ AS (
+  SELECT label, post_id, hashtag, pos FROM (
+    SELECT label, post_id, unnest(regexp_extract_all(clean_text, '#([\p{L}\p{N}_]+)', 1)) AS hashtag,
+           unnest(range(len(regexp_extract_all(clean_text, '#([\p{L}\p{N}_]+)', 1)))) AS pos
+    FROM clab WHERE label <> 0)
+), c AS (
+  SELECT label, hashtag, count(*) AS n, min(post_id) AS fp FROM occ GROUP BY 1, 2
+), f AS (
+  SELECT c.label, c.hashtag, c.n, c.fp, min(o.pos) AS fpos
+  FROM c JOIN occ o ON o.label = c.label AND o.hashtag = c.hashtag AND o.post_id = c.fp
+  GROUP BY 1, 2, 3, 4
+)
+SELECT CAST(label AS INTEGER) AS label, rank, hashtag, n FROM (
+  SELECT label, hashtag, n,
+         CAST(row_number() OVER (PARTITION BY label ORDER BY n DESC, fp, fpos) AS INTEGER) AS rank
+  FROM f)
+WHERE rank <= 10
+"""
