@@ -187,14 +187,6 @@ WITH cur AS (
     SELECT post_id, round(s / sqrt(s * s + 15), 4) AS c FROM sums) USING (post_id)
 )"""
 
-SENTIMENT_DISTRIBUTION_SQL = CLEAN_SCORED_CURRENT_SQL + """
-, labels AS (SELECT unnest([-1, 0, 1]) AS label),
-c AS (SELECT label, count(*) AS n FROM clab GROUP BY label)
-SELECT CAST(labels.label AS INTEGER) AS label, coalesce(c.n, 0) AS n,
-       coalesce(c.n, 0) / (SELECT count(*) FROM clab) AS share
-FROM labels LEFT JOIN c USING (label)
-"""
-
 HASHTAG_COUNTS_BY_LABEL_SQL = CLEAN_SCORED_CURRENT_SQL + r"""
 SELECT CAST(label AS INTEGER) AS label, hashtag, count(*) AS n
 FROM (SELECT label, unnest(regexp_extract_all(clean_text, '#([\p{L}\p{N}_]+)', 1)) AS hashtag

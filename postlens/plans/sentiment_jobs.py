@@ -14,6 +14,7 @@ from postlens.functions import scoring
 from postlens.functions.adapters import Scorer, punctuation_scorer, scorer_udf
 from postlens.functions.text import clean_text as clean_expr
 from postlens.operators.dedup import current_posts as collapse_versions
+from postlens.plans.cloud_jobs import CLEAN_SCORED_CURRENT_SQL
 from postlens.plans.common import current, lexicon, posts
 from postlens.sources.tables import read_table
 
@@ -118,3 +119,12 @@ SELECT post_id, user_id, created_at, received_at, lang, lon, lat, text,
 FROM posts
 QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY received_at DESC) = 1
 """
+
+# Reference SQL (DuckDB) for the distribution, on current posts labelled from cleaned text.
+SENTIMENT_DISTRIBUTION_SQL = CLEAN_SCORED_CURRENT_SQL + """
+, labels AS (SELECT unnest([-1, 0, 1]) AS label),
+c AS (SELECT label, count(*) AS n FROM clab GROUP BY label)
+SELECT CAST(labels.label AS INTEGER) AS label, coalesce(c.n, 0) AS n,
+       coalesce(c.n, 0) / (SELECT count(*) FROM clab) AS share
+FROM labels LEFT JOIN c USING (label)
+"""

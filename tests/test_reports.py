@@ -23,7 +23,7 @@ CASES = {
     "delivery_quality_daily": (report_jobs.delivery_quality_daily, report_jobs.DELIVERY_QUALITY_DAILY_SQL),
     "handle_sentiment": (report_jobs.handle_sentiment, report_jobs.HANDLE_SENTIMENT_SQL),
     "approx_top_hashtags": (sketch_jobs.approx_top_hashtags, sketch_jobs.APPROX_TOP_HASHTAGS_SQL),
-    "sentiment_distribution": (sentiment_jobs.sentiment_distribution, cloud_jobs.SENTIMENT_DISTRIBUTION_SQL),
+    "sentiment_distribution": (sentiment_jobs.sentiment_distribution, sentiment_jobs.SENTIMENT_DISTRIBUTION_SQL),
     "hashtag_counts_by_label": (cloud_jobs.hashtag_counts_by_label, cloud_jobs.HASHTAG_COUNTS_BY_LABEL_SQL),
     "top_hashtags_by_sentiment": (cloud_jobs.top_hashtags_by_sentiment, cloud_jobs.TOP_HASHTAGS_BY_SENTIMENT_SQL),
     "scorer_lexicon_coverage": (cloud_jobs.scorer_lexicon_coverage, cloud_jobs.SCORER_LEXICON_COVERAGE_SQL),
