@@ -28,25 +28,32 @@ def trimmed_line(value: Column | str = "value") -> Column:
 
 
 def with_parsed(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``_doc`` (the Variant, null when malformed), ``_top`` and ``_text_type``."""
-    doc = F.try_parse_json(trimmed_line(value))
-    return (lines.withColumn("_doc", doc)
-            .withColumn("_top", F.schema_of_variant("_doc"))
-            .withColumn("_text_type",
-                        F.schema_of_variant(F.variant_get("_doc", "$.text", "variant"))))
+    """Add ``_doc`` (the Variant, null when malformed), ``_object`` and ``_text_type``.
+
+    Each line is parsed once.  The parse sits inside a one-element ``inline``, a generator,
+    so filters on its result stay above it instead of being pushed down with the parse
+    copied into them.  A valid JSON value is an object exactly when its trimmed text starts
+    with ``{``, which is much cheaper than describing the whole document; only the ``text``
+    field's type is inspected.
+    """
+    line = trimmed_line(value)
+    once = F.struct(F.try_parse_json(line).alias("_doc"), line.startswith("{").alias("_object"))
+    parsed = lines.select("*", F.inline(F.array(once)))
+    return parsed.withColumn(
+        "_text_type", F.schema_of_variant(F.variant_get("_doc", "$.text", "variant")))
 
 
 def is_post(parsed: DataFrame) -> Column:
     """The line is a JSON object whose top-level ``text`` is a string."""
-    return F.coalesce(F.col("_top").startswith("OBJECT") & (F.col("_text_type") == "STRING"),
-                      F.lit(False))
+    return F.coalesce(F.col("_doc").isNotNull() & F.col("_object")
+                      & (F.col("_text_type") == "STRING"), F.lit(False))
 
 
 def reject_reason() -> Column:
     """Why a parsed line carries no usable text; null for a usable post line."""
-    top, tt = F.col("_top"), F.col("_text_type")
+    tt = F.col("_text_type")
     return (F.when(F.col("_doc").isNull(), REASON_MALFORMED)
-            .when(~top.startswith("OBJECT"), REASON_MISSING_TEXT)
+            .when(~F.col("_object"), REASON_MISSING_TEXT)
             .when(tt.isNull() | (tt == "VOID"), REASON_MISSING_TEXT)
             .when(tt != "STRING", REASON_NON_STRING_TEXT))
 
