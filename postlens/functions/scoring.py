@@ -128,18 +128,28 @@ def compound_of(s: Column) -> Column:
     return F.round(s / F.sqrt(s * s + F.lit(ALPHA)), 4)
 
 
+def _computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add ``columns`` through a one-element ``inline``, a generator.
+
+    Filters on anything derived from these columns (a label, say) cannot be pushed below a
+    generator, so the optimizer never copies the scoring into a pushed-down filter and
+    each row is scored once.
+    """
+    once = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select("*", F.inline(F.array(once)))
+
+
 def score(df: DataFrame, lexicon: Lexicon, text: str = "text", prefix: str = "",
           with_tokens: bool = False) -> DataFrame:
     """Add ``neg``, ``neu``, ``pos`` and ``compound`` (and optionally ``tokens``) to ``df``.
 
-    The work is staged over three projections so that each array is built once per row;
-    every stage is a narrow, row-local expression.
+    Valences are looked up and summed in one pass per row; every step is a narrow,
+    row-local expression.
     """
     vals = f"{prefix}_valences"
     sums = f"{prefix}_sums"
-    staged = df.withColumn(
-        vals, F.transform(score_tokens(text), lexicon.lookup)
-    ).withColumn(sums, _sums(F.col(vals)))
+    valences = F.transform(score_tokens(text), lexicon.lookup)
+    staged = _computed_once(_computed_once(df, **{vals: valences}), **{sums: _sums(F.col(vals))})
     s, p, n, z = (F.col(sums)[k] for k in ("s", "p", "n", "z"))
     total = p + n + z
     has_text = F.col(text).isNotNull()
@@ -162,12 +172,13 @@ def score(df: DataFrame, lexicon: Lexicon, text: str = "text", prefix: str = "",
 def compound_only(df: DataFrame, lexicon: Lexicon, text: str = "text",
                   out: str = "compound") -> DataFrame:
     """Add just the compound score of ``text``; null text gives null."""
-    vals = f"_{out}_valences"
-    staged = df.withColumn(vals, F.transform(score_tokens(text), lexicon.lookup))
-    s = F.aggregate(F.col(vals), F.lit(0.0), lambda a, v: a + v)
+    s_col = f"_{out}_sum"
+    s = F.aggregate(F.transform(score_tokens(text), lexicon.lookup), F.lit(0.0), lambda a, v: a + v)
+    staged = _computed_once(df, **{s_col: s})
     return staged.withColumn(
-        out, F.when(F.col(text).isNotNull(), compound_of(s)).otherwise(F.lit(None).cast("double"))
-    ).drop(vals)
+        out, F.when(F.col(text).isNotNull(), compound_of(F.col(s_col)))
+        .otherwise(F.lit(None).cast("double"))
+    ).drop(s_col)
 
 
 def score_by_join(df: DataFrame, lexicon_table: DataFrame, key: str, text: str = "text",
