@@ -115,7 +115,7 @@ def bigram_collocations(spark: SparkSession, root: str, min_llr: float = 30.0) -
     counts = pairs.groupBy("first", "second").agg(F.count(F.lit(1)).alias("n"))
     rows = counts.groupBy("first").agg(F.sum("n").alias("_r"))
     cols = counts.groupBy("second").agg(F.sum("n").alias("_c"))
-    total = counts.select(F.sum("n")).scalar().cast("double")
+    total = F.col("_total")
     k11 = F.col("n").cast("double")
     r, c = F.col("_r").cast("double"), F.col("_c").cast("double")
     cells = [(k11, r * c), (r - k11, r * (total - c)), (c - k11, (total - r) * c),
@@ -126,6 +126,7 @@ def bigram_collocations(spark: SparkSession, root: str, min_llr: float = 30.0) -
 
     llr = F.lit(2.0) * (term(*cells[0]) + term(*cells[1]) + term(*cells[2]) + term(*cells[3]))
     return (counts.join(rows, "first").join(cols, "second")
+            .withColumn("_total", counts.select(F.sum("n")).scalar().cast("double"))
             .select("first", "second", "n", llr.alias("llr"))
             .where(F.col("llr") > min_llr))
 
