@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions import scoring
 from postlens.functions.adapters import Scorer, punctuation_scorer, scorer_udf
+from postlens.functions.heuristics import Modifiers, full_score
 from postlens.functions.text import clean_text as clean_expr
 from postlens.operators.dedup import current_posts as collapse_versions
 from postlens.plans.cloud_jobs import CLEAN_SCORED_CURRENT_SQL
@@ -75,6 +76,19 @@ def sentiment_distribution(spark: SparkSession, root: str) -> DataFrame:
     return out.select(F.col("label").cast("int"), "n", "share")
 
 
+
+def full_polarity(spark: SparkSession, root: str) -> DataFrame:
+    """neg, neu, pos and compound of each post row with the scorer's five heuristics.
+
+    Capitals, boosters and dampeners, negation, contrast and punctuation emphasis shape the
+    lexicon valences (see :mod:`postlens.functions.heuristics`); the modifier words come from
+    the ``modifiers`` table.
+    """
+    mods = Modifiers.from_table(read_table(spark, root, "modifiers"))
+    scored = full_score(posts(spark, root).select("post_id", "received_at", "text"),
+                        lexicon(spark, root), mods, "text")
+    return scored.select("post_id", "received_at", "neg", "neu", "pos", "compound")
+
 def document_polarity(spark: SparkSession, root: str) -> DataFrame:
     """Lexicon scores and token counts of every document, whatever its length.
 
