@@ -147,3 +147,32 @@ def test_text_file_line_source_feeds_the_live_counts(spark):
     run_to_end(q)
     counts = {r.label: r.n for r in read_snapshot(spark, output_of(base)).collect()}
     assert sum(counts.values()) == 4
+
+
+def test_restart_after_new_input_keeps_every_row_once(spark, data_root):
+    """Lines and feed files land in two rounds; each job restarts on its own checkpoint."""
+    import os
+
+    root = os.path.join(data_root, "odd")
+    folder = work_dir(spark, "test_restart_input")
+    lines = read_table(spark, root, "text_lines")
+    feed = read_table(spark, root, "feed_lines")
+    cut_line = lines.selectExpr("percentile_disc(0.5) WITHIN GROUP (ORDER BY line_id)").first()[0]
+    cut_time = feed.selectExpr(
+        "percentile_disc(0.5) WITHIN GROUP (ORDER BY unix_micros(received_at))").first()[0]
+    micros = F.unix_micros("received_at")
+    rounds = [(lines.where(F.col("line_id") <= cut_line), feed.where(micros <= cut_time)),
+              (lines.where(F.col("line_id") > cut_line), feed.where(micros > cut_time))]
+    archive_base, ingest_base = work_dir(spark, "test_restart_archive"), work_dir(spark, "test_restart_ingest")
+    for i, (line_part, feed_part) in enumerate(rounds):
+        line_part.coalesce(1).write.parquet(os.path.join(folder, "text_lines.parquet", f"r={i}"))
+        feed_part.coalesce(1).write.parquet(os.path.join(folder, "feed_lines.parquet", f"r={i}"))
+        run_to_end(jobs.start_stream_archive(spark, folder, archive_base, trigger=UNTIL_DONE))
+        run_to_end(jobs.start_stream_feed_ingest(spark, folder, ingest_base, trigger=UNTIL_DONE))
+    index = read_batches(spark, output_of(archive_base) + "/index")
+    assert _bag(index, ["line_id"]) == _bag(lines, ["line_id"])
+    back = stream_jobs.stream_archive_read_back(spark, archive_base)
+    assert back.count() == lines.count()
+    cols = feed_jobs.INGEST_COLUMNS
+    ingested = read_batches(spark, output_of(ingest_base) + "/posts").select(*cols)
+    assert _bag(ingested, cols) == _bag(feed_jobs.feed_ingest(spark, root), cols)
