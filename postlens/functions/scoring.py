@@ -107,6 +107,31 @@ class Lexicon:
         return spark.createDataFrame(sorted(self.valences.items()), "term string, valence double")
 
 
+
+# AFINN-111 (Nielsen 2011) ships with PySpark; its -5..5 valences are scaled by 0.8 onto -4..4.
+AFINN_FILE = ("data", "streaming", "AFINN-111.txt")
+AFINN_SCALE = 0.8
+
+
+def bundled_lexicon(scale: float = AFINN_SCALE) -> Lexicon:
+    """The AFINN-111 word list of the installed PySpark, for when no lexicon table is given.
+
+    The file is read on the driver (about 2,500 lines); multi-word entries are dropped and
+    case variants folded by their mean, as for a lexicon table.
+    """
+    import os
+
+    import pyspark
+
+    path = os.path.join(os.path.dirname(pyspark.__file__), *AFINN_FILE)
+    sums: dict[str, list[float]] = {}
+    with open(path, encoding="utf-8") as f:
+        for line in f:
+            term, _, value = line.rstrip("\n").rpartition("\t")
+            if term and not any(ch.isspace() for ch in term):
+                sums.setdefault(term.lower(), []).append(float(value) * scale)
+    return Lexicon({t: sum(v) / len(v) for t, v in sums.items()})
+
 def _sums(valences: Column) -> Column:
     """One pass over the valences: struct of s, P, N and Z."""
     zero = F.struct(F.lit(0.0).alias("s"), F.lit(0.0).alias("p"),

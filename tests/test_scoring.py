@@ -79,3 +79,14 @@ def test_custom_scorer_equals_row_by_row(spark, data_root):
         return (r["post_id"], neg, neu, pos, c, 1 if c >= 0.05 else (-1 if c <= -0.05 else 0))
 
     assert got == sorted((expected_row(r) for r in rows), key=repr)
+
+
+def test_bundled_lexicon_scores_plain_words(spark):
+    from postlens.functions.scoring import bundled_lexicon, compound_only
+
+    lex = bundled_lexicon()
+    assert len(lex.valences) > 2000 and all(-4 <= v <= 4 for v in lex.valences.values())
+    # Made-up sentences for the test.
+    df = spark.createDataFrame([(1, "what a good day"), (2, "this is bad")], "id int, text string")
+    got = {r.id: r.compound for r in compound_only(df, lex).collect()}
+    assert got[1] > 0 > got[2]
