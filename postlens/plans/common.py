@@ -9,7 +9,7 @@ from postlens.functions import scoring
 from postlens.functions.text import clean_text
 from postlens.operators.dedup import latest_version
 from postlens.operators.ranking import bounded_broadcast
-from postlens.sources.tables import read_table
+from postlens.sources.tables import exists, read_table, table_path
 
 
 def posts(spark: SparkSession, root: str) -> DataFrame:
@@ -22,6 +22,9 @@ def current(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lexicon(spark: SparkSession, root: str) -> scoring.Lexicon:
+    """The folder's ``lexicon`` table, or PySpark's bundled word list when there is none."""
+    if not exists(spark, table_path(root, "lexicon")):
+        return scoring.bundled_lexicon()
     return scoring.Lexicon.from_table(read_table(spark, root, "lexicon"))
 
 

@@ -95,6 +95,13 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files: int = 1) -
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a directory, on whatever file system it names."""
     jvm = getattr(spark.sparkContext, "_jvm", None)
