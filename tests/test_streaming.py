@@ -176,3 +176,38 @@ def test_restart_after_new_input_keeps_every_row_once(spark, data_root):
     cols = feed_jobs.INGEST_COLUMNS
     ingested = read_batches(spark, output_of(ingest_base) + "/posts").select(*cols)
     assert _bag(ingested, cols) == _bag(feed_jobs.feed_ingest(spark, root), cols)
+
+
+def test_stream_trending_hashtags_equal_batch_ranking(spark, sf001):
+    from postlens.operators.ranking import top_k_per_group
+
+    lines = read_table(spark, sf001, "text_lines")
+    counts = (lines.select(F.window("arrived_at", "1 hour", "10 minutes").alias("w"),
+                           F.explode(F.transform(T.hashtags("value"), F.lower)).alias("tag"))
+              .groupBy(F.col("w.start").alias("window_start"), "tag").agg(F.count(F.lit(1)).alias("n")))
+    batch = top_k_per_group(counts, ["window_start"], [F.col("n").desc(), F.col("tag").asc()], 10)
+    cols = ["window_start", "rank", "tag", "n"]
+    assert _bag(stream_jobs.stream_trending_hashtags(spark, sf001), cols) == _bag(batch, cols)
+
+
+def test_stream_daily_hashtags_count_every_row_of_one_batch(spark, sf001):
+    from postlens.functions.timeutil import utc_day
+
+    posts = read_table(spark, sf001, "posts").where("created_at is not null")
+    batch = posts.select(utc_day("created_at").alias("day"), F.explode(T.hashtags("text")).alias("hashtag")) \
+        .groupBy("day", "hashtag").agg(F.count(F.lit(1)).alias("n"))
+    cols = ["day", "hashtag", "n"]
+    assert _bag(stream_jobs.stream_hashtag_totals_windowed(spark, sf001), cols) == _bag(batch, cols)
+
+
+def test_stream_distinct_posters_within_bounds(spark, sf001):
+    from postlens.functions.timeutil import utc_hour
+
+    posts = read_table(spark, sf001, "posts").where("created_at is not null and user_id is not null")
+    exact = {r.hour: (r.posts, r.users) for r in posts.groupBy(utc_hour("created_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("posts"), F.countDistinct("user_id").alias("users")).collect()}
+    got = {r.hour: (r.posts, r.users_est) for r in stream_jobs.approx_distinct_posters_stream(spark, sf001).collect()}
+    assert got.keys() == exact.keys()
+    assert all(got[h][0] == exact[h][0] for h in exact)
+    close = sum(1 for h in exact if abs(got[h][1] - exact[h][1]) <= 0.05 * exact[h][1])
+    assert close >= 0.95 * len(exact)
