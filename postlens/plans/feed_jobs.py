@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.functions.timeutil import utc_day
 from postlens.operators.filters import Box, FeedFilter, inside_box, keyword_match, language_in
 from postlens.plans.common import posts
 from postlens.sources import feed
@@ -65,6 +66,23 @@ def feed_filter_all(spark: SparkSession, root: str, rule: FeedFilter = FeedFilte
                                                "all").condition())
 
 
+def reply_activity_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day of posting: feed posts, how many carry a reply count, and its mean.
+
+    Every line holding a post object with string text counts (redeliveries included, as
+    landed); posts without a posting time are left out.  One partial aggregation by day.
+    """
+    parsed = feed.with_parsed(feed_lines(spark, root))
+    posts_ = parsed.where(feed.is_post(parsed)).select(
+        F.try_to_timestamp(F.try_variant_get("_doc", "$.created_at", "string")).alias("time"),
+        feed.reply_count().alias("reply_count"))
+    return (posts_.where(F.col("time").isNotNull())
+            .groupBy(utc_day("time").alias("day"))
+            .agg(F.count(F.lit(1)).alias("posts"),
+                 F.count("reply_count").alias("with_reply_count"),
+                 F.avg("reply_count").alias("mean_reply_count")))
+
+
 def ingest(lines: DataFrame, out_dir: str, rule: FeedFilter = FeedFilter()) -> dict[str, str]:
     """Parse ``lines``, write rejected lines and kept, filtered posts under ``out_dir``.
 

@@ -73,6 +73,11 @@ def post_fields() -> list[Column]:
     ]
 
 
+def reply_count() -> Column:
+    """The post object's ``reply_count`` as a long; null when absent or not a whole number."""
+    return F.try_variant_get(F.col("_doc"), "$.reply_count", "bigint")
+
+
 def parse_posts(lines: DataFrame, keep: list[str]) -> DataFrame:
     """Typed posts from lines that hold a post object with string text; ``keep`` passes through."""
     parsed = with_parsed(lines)

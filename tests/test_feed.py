@@ -59,3 +59,37 @@ def test_parse_and_reject_partition_lines(spark, data_root, folder):
 def test_parsed_time_is_utc(spark, sf001):
     row = feed_jobs.parse_feed_lines(spark, sf001).where("time is not null").first()
     assert isinstance(row.time, datetime.datetime)
+
+
+def test_reply_activity_daily_matches_python(spark, data_root):
+    import collections
+
+    root = os.path.join(data_root, "odd")
+    rows = pq.read_table(os.path.join(root, "feed_lines.parquet")).to_pylist()
+    posts, with_count, total = collections.Counter(), collections.Counter(), collections.Counter()
+    for r in rows:
+        s = _trim(r["value"])
+        try:
+            doc = json.loads(s) if s else None
+        except ValueError:
+            continue
+        if not isinstance(doc, dict) or not isinstance(doc.get("text"), str):
+            continue
+        created = doc.get("created_at")
+        if not isinstance(created, str):
+            continue
+        try:
+            day = datetime.datetime.fromisoformat(created.replace("Z", "+00:00")).astimezone(
+                datetime.timezone.utc).date()
+        except ValueError:
+            continue
+        posts[day] += 1
+        rc = doc.get("reply_count")
+        if isinstance(rc, int) and not isinstance(rc, bool):
+            with_count[day] += 1
+            total[day] += rc
+    got = {r.day: (r.posts, r.with_reply_count, r.mean_reply_count)
+           for r in feed_jobs.reply_activity_daily(spark, root).collect()}
+    expected = {d: (n, with_count[d], total[d] / with_count[d] if with_count[d] else None)
+                for d, n in posts.items()}
+    assert got == expected
