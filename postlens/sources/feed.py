@@ -8,7 +8,7 @@ with no shuffle, in batch and streaming alike.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # White space at either end of a line (as Python's str.strip() sees it), and one byte
@@ -21,6 +21,25 @@ REASON_MISSING_TEXT = "missing_text"
 REASON_NON_STRING_TEXT = "non_string_text"
 
 
+def landed_lines(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
+    """Lines of the JSON files landed under ``path``, in the shape of the feed line table.
+
+    Each file is read whole (one task per file, so line numbers are exact) and split at
+    ``\\n``; ``received_at`` is the file's modification time.  A final empty piece after the
+    last newline is not a line.  With ``stream`` the folder is watched for new files.
+    """
+    reader = spark.readStream if stream else spark.read
+    files = reader.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("received_at"), "value")
+    pieces = F.split(F.regexp_replace("value", r"\n$", ""), "\n", -1)
+    lines = files.select("file_name", "received_at",
+                         F.posexplode(F.when(F.col("value") == "", F.array().cast("array<string>"))
+                                      .otherwise(pieces)).alias("_i", "value"))
+    return lines.select("file_name", (F.col("_i") + 1).cast("int").alias("line_no"),
+                        "received_at", "value")
+
+
 def trimmed_line(value: Column | str = "value") -> Column:
     """The line without surrounding white space and one leading byte order mark."""
     c = F.col(value) if isinstance(value, str) else value

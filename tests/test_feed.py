@@ -93,3 +93,25 @@ def test_reply_activity_daily_matches_python(spark, data_root):
     expected = {d: (n, with_count[d], total[d] / with_count[d] if with_count[d] else None)
                 for d, n in posts.items()}
     assert got == expected
+
+
+def test_landed_files_become_numbered_lines(spark):
+    import tempfile
+
+    from postlens.sources import feed
+
+    folder = tempfile.mkdtemp(prefix="landed-")
+    # Made-up feed lines for the test: a post, a notice, a blank line and a cut-off object.
+    with open(os.path.join(folder, "a.jsonl"), "w", encoding="utf-8") as f:
+        f.write('{"id": 1, "text": "hi\\nthere", "lang": "en"}\n{"delete": {}}\n\n{"id": 2, "te\n')
+    with open(os.path.join(folder, "b.jsonl"), "w", encoding="utf-8") as f:
+        f.write('{"text": "", "id": 3}')
+    lines = feed.landed_lines(spark, folder)
+    got = sorted((os.path.basename(r.file_name), r.line_no, r.value) for r in lines.collect())
+    assert got == [("a.jsonl", 1, '{"id": 1, "text": "hi\\nthere", "lang": "en"}'),
+                   ("a.jsonl", 2, '{"delete": {}}'), ("a.jsonl", 3, ""),
+                   ("a.jsonl", 4, '{"id": 2, "te'), ("b.jsonl", 1, '{"text": "", "id": 3}')]
+    posts = sorted((r.post_id, r.text) for r in feed.parse_posts(lines, ["line_no"]).collect())
+    assert posts == [(1, "hi\nthere"), (3, "")]
+    reasons = sorted(r.reason for r in feed.rejected(lines, ["line_no"]).collect())
+    assert reasons == ["malformed", "malformed", "missing_text"]
