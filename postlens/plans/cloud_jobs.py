@@ -214,3 +214,52 @@ SELECT CAST(label AS INTEGER) AS label, rank, hashtag, n FROM (
   FROM f)
 WHERE rank <= 10
 """
+
+
+def archive_sentiment_report(spark: SparkSession, root: str) -> DataFrame:
+    """The batch report over the CSV archive: distribution, top terms and top hashtags.
+
+    Archive rows (see ``archive_scan``) are cleaned and labelled once; the labelled rows are
+    checkpointed to the shared folder, so the three sections read them without re-parsing
+    the archive and survive the loss of an executor.  Archive rows carry no post id, so
+    "first occurrence" is file order: (file_id, row_no, position in the text).
+
+    One long-format result, ``section`` being ``distribution`` (label, n, share),
+    ``top_terms`` (label, rank, term, n, weight) or ``top_hashtags`` (label, rank, hashtag, n).
+    """
+    from postlens.plans.archive_jobs import archive_scan
+    from postlens.plans.sentiment_jobs import THRESHOLD_LABELS, label_counts
+    from postlens.sources.tables import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    rows = archive_scan(spark, root).select(F.struct("file_id", "row_no").alias("row"), "text")
+    labelled = labelled_frame(rows, lexicon(spark, root)).checkpoint()
+    dist = label_counts(labelled.select("label"), "label", THRESHOLD_LABELS)
+    polar = labelled.where(F.col("label") != 0)
+    terms = without_stop_words(polar.select("label", F.explode(T.terms("clean_text")).alias("term")),
+                               stop_words(spark, root))
+    term_counts = terms.groupBy("label", "term").agg(F.count(F.lit(1)).alias("n"))
+    top_terms = top_k_per_group(term_counts, ["label"], [F.col("n").desc(), F.col("term").asc()],
+                                TOP_TERMS)
+    top_terms = top_terms.withColumn("weight", F.col("n") / F.max("n").over(Window.partitionBy("label")))
+    tags = polar.select("label", "row", F.posexplode(T.hashtags("clean_text")).alias("pos", "hashtag"))
+    tag_counts = tags.groupBy("label", "hashtag").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "pos")).alias("_first"))
+    top_tags = top_k_per_group(tag_counts, ["label"], [F.col("n").desc(), F.col("_first").asc()],
+                               TOP_HASHTAGS)
+    null_int, null_str = F.lit(None).cast("int"), F.lit(None).cast("string")
+    return (dist.select(F.lit("distribution").alias("section"), F.col("label").cast("int").alias("label"),
+                        null_int.alias("rank"), null_str.alias("item"), "n",
+                        F.col("share").alias("value"))
+            .unionByName(top_terms.select(F.lit("top_terms").alias("section"), "label",
+                                          F.col("rank").cast("int").alias("rank"),
+                                          F.col("term").alias("item"), "n", F.col("weight").alias("value")))
+            .unionByName(top_tags.select(F.lit("top_hashtags").alias("section"), "label",
+                                         F.col("rank").cast("int").alias("rank"),
+                                         F.col("hashtag").alias("item"), "n",
+                                         F.lit(None).cast("double").alias("value"))))
+
+
+def labelled_frame(rows: DataFrame, lex: scoring.Lexicon) -> DataFrame:
+    """Rows with ``text`` plus ``clean_text`` and the threshold ``label`` of the cleaned text."""
+    return labelled(rows, lex, clean=True).drop("compound")

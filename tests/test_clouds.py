@@ -175,3 +175,33 @@ def test_term_cloud_folds_case_and_plurals(spark, root):
         expected += [(lab, i + 1, t, n, n / top[0][1]) for i, (t, n) in enumerate(top)]
     got = sorted(tuple(r) for r in cloud_jobs.term_cloud(spark, root).collect())
     assert got == sorted(expected)
+
+
+def test_archive_sentiment_report_matches_python(spark, data_root):
+    from tests.test_archive import _brute_scan
+
+    root = os.path.join(data_root, "sf0.01")
+    lex, stops = _lexicon(root), _stops(root)
+    rows = sorted(_brute_scan(root).items())
+    labelled = []
+    for key, (_, text) in rows:
+        clean = None if text is None else _clean(text)[2]
+        labelled.append((key, clean, _threshold(_score(clean, lex)[3])))
+    dist = collections.Counter(lab for _, _, lab in labelled)
+    terms, tags, first = collections.Counter(), collections.Counter(), {}
+    for key, clean, lab in labelled:
+        if lab == 0 or clean is None:
+            continue
+        terms.update((lab, t) for t in _terms(clean) if t.lower() not in stops)
+        for i, h in enumerate(regex.findall("#(" + W + "+)", clean)):
+            tags[(lab, h)] += 1
+            first.setdefault((lab, h), (key, i))
+    expected = [("distribution", k, None, None, dist[k], dist[k] / len(labelled)) for k in (-1, 0, 1)]
+    for lab in (-1, 1):
+        top = sorted((k for k in terms if k[0] == lab), key=lambda k: (-terms[k], k[1].encode("utf-32-be")))[:50]
+        expected += [("top_terms", lab, i + 1, k[1], terms[k], terms[k] / terms[top[0]])
+                     for i, k in enumerate(top)]
+        top = sorted((k for k in tags if k[0] == lab), key=lambda k: (-tags[k], first[k]))[:10]
+        expected += [("top_hashtags", lab, i + 1, k[1], tags[k], None) for i, k in enumerate(top)]
+    got = [tuple(r) for r in cloud_jobs.archive_sentiment_report(spark, root).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
