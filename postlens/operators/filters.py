@@ -1,7 +1,8 @@
 """The feed's filters, evaluated in Spark instead of by the remote feed.
 
-Each returns a boolean Column; null inputs never match.  Simple comparisons on ``lang``,
-``lon`` and ``lat`` are pushed into the Parquet scan by Catalyst.
+Each returns a boolean Column for ``where``; a null result drops the row, so null inputs
+never match.  The predicates are left unwrapped (no ``coalesce``), so Catalyst can push the
+comparisons on ``lang``, ``lon`` and ``lat`` into the Parquet scan.
 """
 
 from __future__ import annotations
@@ -42,20 +43,17 @@ class FeedFilter:
             place = in_box | has_kw
         else:
             raise ValueError("match must be 'any' or 'all'")
-        return F.coalesce(in_lang & place, F.lit(False))
+        return in_lang & place
 
 
 def language_in(langs: list[str], lang: str = "lang") -> Column:
     """``lang`` equals one of ``langs`` exactly; null never matches."""
-    return F.coalesce(F.col(lang).isin(langs), F.lit(False))
+    return F.col(lang).isin(langs)
 
 
 def inside_box(box: Box, lon: str = "lon", lat: str = "lat") -> Column:
     """The point lies in the box, edges included; null coordinates never match."""
-    return F.coalesce(
-        F.col(lon).between(box.west, box.east) & F.col(lat).between(box.south, box.north),
-        F.lit(False),
-    )
+    return F.col(lon).between(box.west, box.east) & F.col(lat).between(box.south, box.north)
 
 
 def keyword_match(keywords: list[str], text: str = "text") -> Column:
