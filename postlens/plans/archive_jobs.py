@@ -1,4 +1,5 @@
-"""Archive jobs: scan landed CSV archives, write and re-read archives, append, line sinks, merges.
+"""Archive jobs: scan landed CSV archives, find their empty batches, write and re-read archives,
+append, line sinks, merges.
 
 Scanning parses each file's content in its own task.  Writing goes through Spark's CSV and
 text writers into fresh folders under the shared work folder, and every result is the
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from postlens.functions.timeutil import utc_day, utc_format, window_end
 from postlens.operators.dedup import first_version
 from postlens.operators.merge import merge_batch, read_current
+from postlens.operators.ranking import global_rank
 from postlens.plans.common import posts
 from postlens.sources import archive
 from postlens.sources.tables import POSTS_SCHEMA, read_table, work_dir
@@ -56,6 +58,45 @@ def archive_append(spark: SparkSession, root: str) -> DataFrame:
     return archive.read_archive(spark, base).select(source.alias("source"), "time", "text")
 
 
+def archive_gaps(spark: SparkSession, root: str,
+                 seconds: int = ARCHIVE_BATCH_SECONDS) -> DataFrame:
+    """Runs of empty ``seconds`` windows inside each archive file's span of archived times.
+
+    The archiver writes at most one row per batch, so an empty window between a file's first
+    and last row is a batch that archived nothing.  Each gap is one row: the file, the start of
+    its first empty window, the start of the next occupied window, and the number of empty
+    windows.  Occupied windows are de-duplicated per (file, window) with partial aggregation;
+    a gap opens after an occupied window whose successor is empty and closes at an occupied
+    window whose predecessor is empty, both found by anti-joins on (file, window), so a very
+    large file spreads over many tasks.  Within a file the edges alternate open, close, ...,
+    so a distributed global rank over (file, window) pairs each opening with its closing.
+    """
+    rows = archive_scan(spark, root).where(F.col("time").isNotNull())
+    occupied = rows.select(
+        "file_id", F.floor(F.unix_seconds("time") / F.lit(seconds)).alias("w")).distinct()
+    span = occupied.groupBy("file_id").agg(F.min("w").alias("w_min"), F.max("w").alias("w_max"))
+    shifted = occupied.select("file_id", (F.col("w") - 1).alias("w"))
+    opens = (occupied.join(shifted, ["file_id", "w"], "left_anti")
+             .join(span, "file_id").where(F.col("w") < F.col("w_max"))
+             .select("file_id", (F.col("w") + 1).alias("w")))
+    raised = occupied.select("file_id", (F.col("w") + 1).alias("w"))
+    closes = (occupied.join(raised, ["file_id", "w"], "left_anti")
+              .join(span, "file_id").where(F.col("w") > F.col("w_min"))
+              .select("file_id", "w"))
+    ranked = global_rank(opens.unionByName(closes), [F.col("file_id"), F.col("w")], "_r")
+    pair = F.floor((F.col("_r") + 1) / 2)
+    starts = ranked.where(F.col("_r") % 2 == 1).select(pair.alias("_k"), "file_id",
+                                                        F.col("w").alias("w_open"))
+    ends = ranked.where(F.col("_r") % 2 == 0).select(pair.alias("_k"), F.col("w").alias("w_close"))
+    gaps = starts.join(ends, "_k")
+    paths = read_table(spark, root, "archive_files").select("file_id", "path")
+    return gaps.join(paths, "file_id").select(
+        "file_id", "path",
+        F.timestamp_seconds(F.col("w_open") * seconds).alias("gap_start"),
+        F.timestamp_seconds(F.col("w_close") * seconds).alias("gap_end"),
+        (F.col("w_close") - F.col("w_open")).alias("missing_windows"))
+
+
 def first_post_per_window(spark: SparkSession, root: str,
                           seconds: int = ARCHIVE_BATCH_SECONDS) -> DataFrame:
     """The smallest post_id of each ``seconds`` window of arrival time, stamped for the archive.

@@ -6,8 +6,10 @@ import collections
 import datetime
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from postlens.plans import archive_jobs
 
@@ -126,3 +128,62 @@ def test_merge_is_idempotent_and_split_free(spark, data_root):
         return sorted(tuple(r) for r in read_current(spark, t, POSTS_SCHEMA).collect())
 
     assert rows(whole) == rows(halves)
+
+
+def _brute_gaps(rows, seconds=2):
+    """Runs of empty windows between each file's first and last occupied window."""
+    per_file = collections.defaultdict(set)
+    for (file_id, _), (ts, _) in rows.items():
+        epoch = int(ts.replace(tzinfo=datetime.timezone.utc).timestamp())
+        per_file[file_id].add(epoch // seconds)
+    gaps = set()
+    for file_id, occupied in per_file.items():
+        w = min(occupied)
+        while w < max(occupied):
+            if w + 1 not in occupied:
+                close = w + 1
+                while close not in occupied:
+                    close += 1
+                gaps.add((file_id, (w + 1) * seconds, close * seconds, close - w - 1))
+                w = close
+            else:
+                w += 1
+    return gaps
+
+
+def _gap_rows(spark, root):
+    df = archive_jobs.archive_gaps(spark, root)
+    return {(r.file_id, r.s, r.e, r.missing_windows) for r in df.select(
+        "file_id", F.unix_seconds("gap_start").alias("s"), F.unix_seconds("gap_end").alias("e"),
+        "missing_windows").collect()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_archive_gaps_match_brute_force(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
+    assert _gap_rows(spark, root) == _brute_gaps(_brute_scan(root))
+
+
+def test_archive_gaps_on_built_files(spark, tmp_path):
+    # Made-up archive files: repeated windows, a lone row, several gaps, a header repeat.
+    files = [
+        (1, "a.csv", "time,text\n2026-01-01 00:00:00,x\n2026-01-01 00:00:01,y\n"
+                     "2026-01-01 00:00:08,z\ntime,text\n2026-01-01 00:00:10,w\n"
+                     "2026-01-01 00:00:20,v\n"),
+        (2, "b.csv", "time,text\n2026-01-01 00:00:00,only\n"),
+        (3, "c.csv", "time,text\n2026-01-01 00:00:03,p\n2026-01-01 00:00:02,q\n"
+                     "2026-01-01 00:00:07,r\n"),
+        (4, "d.csv", "time,text\n"),
+    ]
+    table = pa.table({
+        "file_id": pa.array([f[0] for f in files], pa.int64()),
+        "path": [f[1] for f in files],
+        "written_at": pa.array([datetime.datetime(2026, 1, 1, tzinfo=datetime.timezone.utc)] * 4,
+                               pa.timestamp("us", tz="UTC")),
+        "content": [f[2] for f in files],
+    })
+    pq.write_table(table, str(tmp_path / "archive_files.parquet"))
+    t0 = int(datetime.datetime(2026, 1, 1, tzinfo=datetime.timezone.utc).timestamp())
+    expected = {(1, t0 + 2, t0 + 8, 3), (1, t0 + 12, t0 + 20, 4), (3, t0 + 4, t0 + 6, 1)}
+    assert _gap_rows(spark, str(tmp_path)) == expected
+    assert _brute_gaps(_brute_scan(str(tmp_path))) == expected
