@@ -1,0 +1,43 @@
+"""Intermediate tables in the cluster's shared folder, and connected components built on them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from postlens.sources.tables import work_dir
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a fresh folder that all executors share and read it back.
+
+    Later steps then neither repeat the work nor depend on the executors that did it.
+    """
+    folder = work_dir(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """Connected components of an undirected graph: (node, root), root being the least node reachable.
+
+    ``edges`` has two columns of the same type; loops and repeated edges do no harm. Nodes without an
+    edge are not returned. Each round first links every node's larger neighbours to its least
+    neighbour, then its smaller ones, which at least halves long paths; rounds end when the edges form
+    stars. A hub's neighbours are spread over tasks: only its minimum is aggregated.
+    """
+    edges = edges.toDF("a", "b").where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges, before = stored(edges, "components"), None
+    while True:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+        edges = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        least = edges.groupBy("a").agg(F.min("b").alias("m"))
+        edges = edges.join(least, "a").select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("m").alias("b"))
+        edges = stored(edges.where("a <> b").distinct(), "components")
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+    roots = edges.select("b").distinct()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(roots.select(F.col("b").alias("node"), F.col("b").alias("root")))
