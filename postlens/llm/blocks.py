@@ -64,15 +64,15 @@ def word_bounds(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     return starts, np.flatnonzero(closes), np.searchsorted(starts, ends)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word's bytes: a polynomial in an odd base, then mixed."""
+def word_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, base: int = 0x9E3779B97F4A7C15) -> np.ndarray:
+    """A 64-bit hash of each non-empty slice of bytes: a polynomial in an odd base, then mixed."""
     if not len(starts):
         return np.zeros(0, np.uint64)
     sizes = stops - starts
     shift = np.cumsum(sizes) - sizes
     place = np.arange(int(sizes.sum())) - np.repeat(shift, sizes)
     letters = data[np.repeat(starts, sizes) + place].astype(np.uint64) + np.uint64(1)
-    powers = np.cumprod(np.full(int(sizes.max()), 0x9E3779B97F4A7C15, np.uint64))
+    powers = np.cumprod(np.full(int(sizes.max()), base, np.uint64))
     return mix(np.add.reduceat(letters * powers[place], shift))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postlens.llm.blocks import documents
 from postlens.llm.language_id import fit_languages, identify_languages
+from postlens.llm.line_index import add_documents, drop_repeated_lines
 from postlens.llm.near_duplicates import near_duplicates
 from postlens.llm.quality_rules import fit_quality, score_quality
 
@@ -33,3 +34,10 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def document_copies(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate group of every document, and whether it is the one that stands for the group."""
     return near_duplicates(documents(spark, root))
+
+
+def document_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that an earlier document holds too, as counts and a digest."""
+    docs = documents(spark, root).select("doc_id", "text")
+    return drop_repeated_lines(docs, add_documents(docs)).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.col("new_text").cast("binary"), 256).alias("kept_sha256"))
