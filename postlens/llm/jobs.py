@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm.blocks import documents
+from postlens.llm.decontamination import find_contamination
 from postlens.llm.language_id import fit_languages, identify_languages
 from postlens.llm.line_index import add_documents, drop_repeated_lines
 from postlens.llm.near_duplicates import near_duplicates
+from postlens.llm.pieces import encode_texts, load_vocabulary
 from postlens.llm.quality_rules import fit_quality, score_quality
 
 
@@ -41,3 +45,18 @@ def document_lines(spark: SparkSession, root: str) -> DataFrame:
     docs = documents(spark, root).select("doc_id", "text")
     return drop_repeated_lines(docs, add_documents(docs)).select(
         "doc_id", "n_lines", "n_dropped", F.sha2(F.col("new_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def document_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that lie in a 13-word window of a benchmark item."""
+    return find_contamination(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def tokenizer_file(name: str) -> str:
+    """A file of the tokenizer folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def document_pieces(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document, decoded again to prove them exact."""
+    return encode_texts(documents(spark, root), load_vocabulary(model or tokenizer_file("piece_bpe_32k.model")))
