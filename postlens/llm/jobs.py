@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from postlens.llm.blocks import documents
 from postlens.llm.decontamination import find_contamination
+from postlens.llm.known_licenses import known_licenses
 from postlens.llm.language_id import fit_languages, identify_languages
+from postlens.llm.license_scan import find_licenses
 from postlens.llm.line_index import add_documents, drop_repeated_lines
 from postlens.llm.near_duplicates import near_duplicates
 from postlens.llm.pieces import encode_texts, load_vocabulary
 from postlens.llm.quality_rules import fit_quality, score_quality
+from postlens.llm.secrets import find_secrets
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -60,3 +63,13 @@ def tokenizer_file(name: str) -> str:
 def document_pieces(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
     """SentencePiece ids of every document, decoded again to prove them exact."""
     return encode_texts(documents(spark, root), load_vocabulary(model or tokenizer_file("piece_bpe_32k.model")))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Passwords, access keys, long hexadecimal keys and published token formats in every document."""
+    return find_secrets(documents(spark, root))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Common licences that a document or one of its lines consists of."""
+    return find_licenses(documents(spark, root), spark.createDataFrame(known_licenses(), "license_id string, text string"))
