@@ -14,9 +14,11 @@ from postlens.llm.language_id import fit_languages, identify_languages
 from postlens.llm.license_scan import find_licenses
 from postlens.llm.line_index import add_documents, drop_repeated_lines
 from postlens.llm.near_duplicates import near_duplicates
+from postlens.llm.passages import repeated_passages
 from postlens.llm.pieces import encode_texts, load_vocabulary
 from postlens.llm.quality_rules import fit_quality, score_quality
 from postlens.llm.secrets import find_secrets
+from postlens.llm.token_trees import edit_trees, load_ranks, mask_personal, token_trees
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -73,3 +75,18 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """Common licences that a document or one of its lines consists of."""
     return find_licenses(documents(spark, root), spark.createDataFrame(known_licenses(), "license_id string, text string"))
+
+
+def document_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words or more that documents share with earlier ones."""
+    return repeated_passages(documents(spark, root))
+
+
+def document_tokens(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """Tokens of every document, before and after e-mail addresses and telephone numbers are masked.
+
+    The second count follows from the first one's trees; n_encoded characters are encoded again.
+    """
+    ranks = load_ranks(vocabulary or tokenizer_file("byte_bpe_50k.tiktoken"))
+    masked = edit_trees(token_trees(documents(spark, root), ranks), mask_personal, ranks)
+    return masked.select("doc_id", F.col("n_before").alias("n_tokens"), F.col("tokens")[1].cast("long").alias("n_tokens_masked"), "n_edits", "n_encoded")
