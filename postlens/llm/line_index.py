@@ -184,6 +184,7 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
     nothing; rows that repeat a doc_id are one document.
     """
     first = index.references.groupBy("one", "two").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    first = stored(first, "line-index")  # read anew, so that the join below can split a very common line
     drops = index.references.join(first, ["one", "two"]).where("doc_id <> first").groupBy("doc_id").agg(
         F.collect_list("one").alias("drop_one"), F.collect_list("two").alias("drop_two"))
     added = ("drop_one", "drop_two", "n_lines", "n_dropped", "new_text")
