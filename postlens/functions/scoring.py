@@ -98,10 +98,6 @@ class Lexicon:
         slot = (F.crc32(key) % F.lit(n) + F.lit(1)).cast("int")
         return F.coalesce(F.element_at(F.element_at(table, slot), key), F.lit(0.0))
 
-    def contains(self, token: Column) -> Column:
-        """True when a lower-cased token is a lexicon term."""
-        return F.array_contains(F.array(*[F.lit(t) for t in sorted(self.valences)]), token)
-
     def to_frame(self, spark) -> DataFrame:
         """The folded lexicon as a small ``(term, valence)`` DataFrame."""
         return spark.createDataFrame(sorted(self.valences.items()), "term string, valence double")

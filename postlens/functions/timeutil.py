@@ -43,8 +43,3 @@ def window_end(ts: Column | str, seconds: int) -> Column:
     step = seconds * 1_000_000
     start = F.floor(F.unix_micros(_col(ts)) / step) * step
     return F.timestamp_micros((start + step).cast("long"))
-
-
-def day_start(day: Column | str) -> Column:
-    """Midnight UTC of a date, as an instant."""
-    return F.timestamp_seconds(F.unix_date(_col(day)).cast("long") * 86_400)

@@ -1,20 +1,15 @@
 """Keyed merge of arriving rows into a persistent current-state table.
 
-The target is a Parquet table partitioned by a coarse span of the key: post ids are
-time-ordered, so ``key >> SPAN_BITS`` groups posts written within about 18 hours.  A batch
-of arrivals touches the spans of recently written posts plus the few old posts that were
-edited or arrived late, and a merge rewrites only those spans:
-
-1. read the target rows of the touched spans (static partition pruning on a short list);
-2. keep the greatest ``order`` per key over them and the batch (one shuffle on the key);
-3. cut the lineage with ``checkpoint()``, so the write no longer depends on the files it
-   replaces, and overwrite just those partitions (dynamic partition overwrite).
-
-"Greatest arrival wins" is idempotent, so re-running a batch after a failure rewrites the
-same rows, and a failure before the commit leaves the old partitions in place.
-
-Helpers for numbered snapshot folders (``v=<n>``), used by the streaming jobs for
-per-batch outputs, live here too.
+The target is a Parquet table of numbered versions (``v=<n>``), each partitioned by a coarse span
+of the key: post ids are time-ordered, so ``key >> SPAN_BITS`` groups posts written within about
+18 hours.  A batch of arrivals touches the spans of recently written posts plus the few old posts
+that were edited or arrived late.  A merge reads the newest folder of each touched span, keeps one
+row per key, and writes those spans as a new version.  Readers take each span from its newest
+committed version.
+
+No folder is ever overwritten by its successor, so a merge that dies midway leaves the table as it
+was, and a repeated batch writes its own version again from the versions before it.  Superseded
+folders stay until the table's owner removes them.
 """
 
 from __future__ import annotations
@@ -24,8 +19,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.operators.dedup import latest_version
-from postlens.sources.tables import ensure_checkpoint_dir
+from postlens.operators.dedup import first_version, latest_version
 
 SPAN_BITS = 48
 SPAN = "_span"
@@ -41,6 +35,12 @@ def _fs(spark: SparkSession, path: str):
     return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself, on whatever file system it is."""
+    _, folder, fs = _fs(spark, path)
+    fs.delete(folder, True)
+
+
 def committed_versions(spark: SparkSession, table: str) -> list[int]:
     """Numbered folders of ``table`` whose write finished (``_SUCCESS``), oldest first."""
     jvm, root, fs = _fs(spark, table)
@@ -55,36 +55,41 @@ def committed_versions(spark: SparkSession, table: str) -> list[int]:
     return sorted(out)
 
 
-def table_exists(spark: SparkSession, table: str) -> bool:
-    """True once a merge has committed a partition of ``table``."""
-    _, root, fs = _fs(spark, table)
-    return bool(fs.exists(root)) and any(
-        st.isDirectory() and st.getPath().getName().startswith(SPAN + "=")
-        for st in fs.listStatus(root))
+def span_folders(spark: SparkSession, table: str, below: int | None = None) -> dict[str, str]:
+    """The newest committed folder of each span, from versions under ``below`` if it is given."""
+    out = {}
+    for version in committed_versions(spark, table):
+        if below is None or version < below:
+            _, root, fs = _fs(spark, version_path(table, version))
+            for status in fs.listStatus(root):
+                name = status.getPath().getName()
+                if name.startswith(SPAN + "="):
+                    out[name.partition("=")[2]] = status.getPath().toString()
+    return out
 
 
 def read_current(spark: SparkSession, table: str, schema) -> DataFrame:
-    """The merged table without its span column (empty with ``schema`` if never written)."""
-    if not table_exists(spark, table):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(table).select(*[f.name for f in schema.fields])
+    """The merged table (empty with ``schema`` if never written)."""
+    folders = list(span_folders(spark, table).values())
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
 
+def merge_batch(batch: DataFrame, table: str, version: int | None = None, key: str = "post_id",
+                order: str = "received_at", newest: bool = True) -> None:
+    """Merge ``batch`` into ``table``: per ``key`` the row with the greatest ``order`` wins.
 
-def merge_batch(batch: DataFrame, table: str, key: str = "post_id",
-                order: str = "received_at") -> None:
-    """Merge ``batch`` into ``table``: per ``key`` the row with the greatest ``order`` wins."""
+    With ``newest=False`` the least one wins.  ``version`` numbers the merge; a stream passes its
+    batch id, so that a replay replaces its own output.
+    """
     spark = batch.sparkSession
-    columns = batch.columns
+    if version is None:
+        version = max(committed_versions(spark, table), default=-1) + 1
     incoming = batch.withColumn(SPAN, F.shiftright(F.col(key), SPAN_BITS))
-    merged = incoming
-    if table_exists(spark, table):
-        spans = [r[SPAN] for r in incoming.select(SPAN).distinct().collect()]
-        if not spans:
-            return
-        touched = spark.read.parquet(table).where(F.col(SPAN).isin(spans)) \
-            .select(*columns, SPAN)
-        merged = touched.unionByName(incoming)
-    ensure_checkpoint_dir(spark)
-    result = latest_version(merged, key, order).checkpoint()
-    result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(SPAN).parquet(table)
+    spans = [str(r[SPAN]) for r in incoming.select(SPAN).distinct().collect()]
+    folders = span_folders(spark, table, version)
+    touched = [folders[s] for s in spans if s in folders]
+    if touched:
+        earlier = spark.read.schema(batch.schema).parquet(*touched)
+        incoming = earlier.withColumn(SPAN, F.shiftright(F.col(key), SPAN_BITS)).unionByName(incoming)
+    pick = latest_version if newest else first_version
+    pick(incoming, key, order).write.mode("overwrite").partitionBy(SPAN).parquet(version_path(table, version))

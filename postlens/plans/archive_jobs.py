@@ -9,12 +9,12 @@ written data read back, so the jobs check their own round trip.
 from __future__ import annotations
 
 import os
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.timeutil import utc_day, utc_format, window_end
-from postlens.operators.dedup import first_version
 from postlens.operators.merge import merge_batch, read_current
 from postlens.operators.ranking import global_rank
 from postlens.plans.common import posts
@@ -133,13 +133,9 @@ def posts_upsert(spark: SparkSession, root: str) -> DataFrame:
     table is returned.
     """
     table = work_dir(spark, "posts_upsert")
-    p = posts(spark, root).withColumn("_day", utc_day("received_at"))
-    days = [r["_day"] for r in p.select("_day").distinct().orderBy("_day").collect()]
-    for day in days:
-        merge_batch(p.where(F.col("_day") == F.lit(day)).drop("_day"), table)
+    p = read_table(spark, root, "posts", spread_rows=False)
+    days = [r["day"] for r in p.select(utc_day("received_at").alias("day")).distinct().orderBy("day").collect()]
+    for day in days:  # a plain range, so that the scan skips other days' row groups
+        start = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
+        merge_batch(p.where((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(start + timedelta(days=1)))), table)
     return read_current(spark, table, POSTS_SCHEMA)
-
-
-def dedup_first_arrival(spark: SparkSession, root: str) -> DataFrame:
-    """The first arrival of each post_id (the batch form of the stream de-duplication)."""
-    return first_version(posts(spark, root))

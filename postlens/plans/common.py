@@ -9,7 +9,7 @@ from postlens.functions import scoring
 from postlens.functions.text import clean_text
 from postlens.operators.dedup import latest_version
 from postlens.operators.ranking import bounded_broadcast
-from postlens.sources.tables import exists, read_table, table_path
+from postlens.sources.tables import read_table
 
 
 def posts(spark: SparkSession, root: str) -> DataFrame:
@@ -18,13 +18,11 @@ def posts(spark: SparkSession, root: str) -> DataFrame:
 
 def current(spark: SparkSession, root: str) -> DataFrame:
     """Latest-received row per post_id."""
-    return latest_version(posts(spark, root))
+    return latest_version(read_table(spark, root, "posts", spread_rows=False))
 
 
 def lexicon(spark: SparkSession, root: str) -> scoring.Lexicon:
-    """The folder's ``lexicon`` table, or PySpark's bundled word list when there is none."""
-    if not exists(spark, table_path(root, "lexicon")):
-        return scoring.bundled_lexicon()
+    """The folder's ``lexicon`` table; a folder without one is an error, not another word list."""
     return scoring.Lexicon.from_table(read_table(spark, root, "lexicon"))
 
 

@@ -99,7 +99,7 @@ def geo_cell_sentiment(spark: SparkSession, root: str, cell: float = 0.1) -> Dat
              & ~((F.col("lon") == 0) & (F.col("lat") == 0))
              & F.col("lon").between(-180, 180) & F.col("lat").between(-90, 90))
     s = scored_current(spark, root, valid)
-    per = round(1 / cell)
+    per = 1 / cell
     return s.groupBy((F.floor(F.col("lon") * per) / per).alias("cell_lon"),
                      (F.floor(F.col("lat") * per) / per).alias("cell_lat")).agg(
         F.count(F.lit(1)).alias("posts"), F.avg("compound").alias("mean_compound"),

@@ -105,15 +105,15 @@ def conversation_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Per conversation and role: scored turns, mean compound, turn range, last turn's score.
 
     One grouped aggregation on (conv_id, role) with partial combination; the last turn's
-    compound is the minimum of (-turn, compound), so the largest turn wins and ties take the
-    smallest compound.
+    compound is the minimum of (no turn, -turn, compound), so the largest turn wins, ties take the
+    smallest compound, and rows without a turn count only if there are no others.
     """
     conv = read_table(spark, root, "conversations").where(F.col("text").isNotNull())
     scored = scoring.compound_only(conv, lexicon(spark, root), "text")
     return scored.groupBy("conv_id", "role").agg(
         F.count(F.lit(1)).alias("turns"), F.avg("compound").alias("mean_compound"),
         F.min("turn").alias("first_turn"), F.max("turn").alias("last_turn"),
-        F.min(F.struct((-F.col("turn")).alias("t"), F.col("compound").alias("c")))["c"]
+        F.min(F.struct(F.col("turn").isNull().alias("none"), (-F.col("turn")).alias("t"), F.col("compound").alias("c")))["c"]
         .alias("last_compound"))
 
 

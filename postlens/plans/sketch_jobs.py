@@ -18,12 +18,15 @@ from postlens.plans.report_jobs import scored_current
 QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
 
-def approx_distinct_users_per_hashtag(spark: SparkSession, root: str,
-                                      rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct authors per lower-cased hashtag (HyperLogLog++, ``rsd`` error)."""
+def approx_distinct_users_per_hashtag(spark: SparkSession, root: str, log_buckets: int = 14) -> DataFrame:
+    """Estimated distinct authors per lower-cased hashtag, within about 1 % (standard error).
+
+    The sketches hold few values as a plain list, so the many rare tags stay small; ``log_buckets`` is
+    the binary logarithm of a full sketch's buckets.
+    """
     cur = current(spark, root).where(F.col("user_id").isNotNull())
     tags = cur.select("user_id", F.explode(T.tag_set("text")).alias("tag"))
-    return tags.groupBy("tag").agg(F.approx_count_distinct("user_id", rsd).alias("users_est"))
+    return tags.groupBy("tag").agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_buckets)).alias("users_est"))
 
 
 def approx_top_hashtags(spark: SparkSession, root: str, support: float = 0.001) -> DataFrame:

@@ -10,6 +10,7 @@ state store.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +23,6 @@ from postlens.streaming import jobs
 from postlens.streaming.runner import (UNTIL_DONE, open_windows, output_of, read_batches,
                                        read_snapshot, run_to_end)
 
-LIVE_TABLE = "live_sentiment"
-
-
 def _run(spark: SparkSession, name: str, starter, **kw) -> str:
     base = work_dir(spark, name)
     run_to_end(starter(spark, kw.pop("root"), base, trigger=UNTIL_DONE, **kw))
@@ -32,10 +30,10 @@ def _run(spark: SparkSession, name: str, starter, **kw) -> str:
 
 
 def live_sentiment(spark: SparkSession, root: str) -> DataFrame:
-    """Scored lines of the whole line stream, from the queryable live table."""
-    spark.sql(f"DROP TABLE IF EXISTS {LIVE_TABLE}")
-    _run(spark, "live_sentiment", jobs.start_live_sentiment, root=root, table=LIVE_TABLE)
-    return spark.table(LIVE_TABLE)
+    """Scored lines of the whole line stream, from a queryable live table of this run's own."""
+    table = f"live_sentiment_{uuid.uuid4().hex}"
+    _run(spark, "live_sentiment", jobs.start_live_sentiment, root=root, table=table)
+    return spark.table(table)
 
 
 def live_preview(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
@@ -115,7 +113,7 @@ def approx_distinct_posters_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_dedup_posts(spark: SparkSession, root: str) -> DataFrame:
     base = _run(spark, "stream_dedup_posts", jobs.start_stream_dedup_posts, root=root)
-    return read_batches(spark, output_of(base)).select(*POSTS_SCHEMA.fieldNames())
+    return read_current(spark, output_of(base), POSTS_SCHEMA)
 
 
 def stream_posts_upsert(spark: SparkSession, root: str) -> DataFrame:

@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 ARCHIVE_SCHEMA = "time timestamp, text string"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-# One CSV record of the archive: an unquoted time field, a comma, and a text field that
-# is either quoted (doubled quotes inside, line breaks allowed) or unquoted; then \n or \r\n.
+# One CSV record of the archive: an unquoted time field, a comma, and a text field that is either
+# quoted (doubled quotes inside, line breaks allowed) or taken as written to the end of the line, quotes
+# included; then \n or \r\n.  A line without a comma is a record without text, so no line goes missing.
 QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
-RECORD = r'([^,\r\n]*+),(' + QUOTED_FIELD + r'|[^,"\r\n]*+)(?:\r?\n|$)'
+RECORD = r'(?=[^\r\n])([^,\r\n]*+)(?:,(' + QUOTED_FIELD + r'(?=\r?\n|$)|[^\r\n]*+))?+(?:\r?\n|$)'
 HEADER = ("time", "text")
 NULL_MARKER = r"\N"
 EDGE_BLANKS = r"^[ \t]+|[ \t]+$"
@@ -50,7 +51,7 @@ READ_OPTIONS = {**{k: v for k, v in WRITE_OPTIONS.items() if k not in ("nullValu
 
 def _text_value(raw: Column) -> Column:
     """The text of a raw field: quoted content with quotes undoubled; empty or \\N is null."""
-    quoted = raw.startswith('"')
+    quoted = raw.startswith('"') & raw.rlike("^" + QUOTED_FIELD + r"\z")
     inner = F.regexp_replace(F.substring(raw, F.lit(2), F.length(raw) - 2), '""', '"')
     return (F.when(quoted, inner)
             .when((raw == "") | (raw == F.lit(NULL_MARKER)), F.lit(None).cast("string"))

@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 EDGE_SPACE = r"[\s\x1c-\x1f\x85\p{Z}]"
 LINE_TRIM = r"^" + EDGE_SPACE + r"*\x{FEFF}?" + EDGE_SPACE + r"*|" + EDGE_SPACE + r"+$"
 
+# Closes the array that a line is parsed in; not a text that feeds contain.
+END_MARK = "end-of-line-7c1f2e90"
+# ISO-8601 date and time, with seconds, fraction and zone optional.
+ISO_TIME = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}([.,]\d+)?)?\s*(Z|[+-]\d{2}(:?\d{2})?)?)?$"
+
 REASON_MALFORMED = "malformed"
 REASON_MISSING_TEXT = "missing_text"
 REASON_NON_STRING_TEXT = "non_string_text"
@@ -55,9 +60,15 @@ def with_parsed(lines: DataFrame, value: str = "value") -> DataFrame:
     with ``{``, which is much cheaper than describing the whole document; only the ``text``
     field's type is inspected.
     """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     line = trimmed_line(value)
-    once = F.struct(F.try_parse_json(line).alias("_doc"), line.startswith("{").alias("_object"))
+    # The parser stops at the end of the first value: with the line inside an array, anything that
+    # follows the line's value keeps the closing mark out of its place.
+    whole = F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{END_MARK}"]')))
+    once = F.struct(whole.alias("_whole"), line.startswith("{").alias("_object"))
     parsed = lines.select("*", F.inline(F.array(once)))
+    complete = F.try_variant_get("_whole", "$[1]", "string") == END_MARK
+    parsed = parsed.withColumn("_doc", F.when(complete, F.variant_get("_whole", "$[0]", "variant"))).drop("_whole")
     return parsed.withColumn(
         "_text_type", F.schema_of_variant(F.variant_get("_doc", "$.text", "variant")))
 
@@ -77,14 +88,20 @@ def reject_reason() -> Column:
             .when(tt != "STRING", REASON_NON_STRING_TEXT))
 
 
+def whole_number(path: str) -> Column:
+    """The long at ``path`` of ``_doc``; null for other JSON types, fractions and texts."""
+    kind = F.schema_of_variant(F.variant_get("_doc", path, "variant"))
+    return F.when(kind == "BIGINT", F.try_variant_get("_doc", path, "bigint"))
+
+
 def post_fields() -> list[Column]:
     """Typed post fields read from ``_doc``."""
     doc = F.col("_doc")
     created = F.try_variant_get(doc, "$.created_at", "string")
     return [
-        F.try_variant_get(doc, "$.id", "bigint").alias("post_id"),
-        F.try_variant_get(doc, "$.user.id", "bigint").alias("user_id"),
-        F.try_to_timestamp(created).alias("time"),
+        whole_number("$.id").alias("post_id"),
+        whole_number("$.user.id").alias("user_id"),
+        F.when(created.rlike(ISO_TIME), F.try_to_timestamp(created)).alias("time"),
         F.variant_get(doc, "$.text", "string").alias("text"),
         F.try_variant_get(doc, "$.lang", "string").alias("lang"),
         F.try_variant_get(doc, "$.coordinates[0]", "double").alias("lon"),
@@ -94,7 +111,7 @@ def post_fields() -> list[Column]:
 
 def reply_count() -> Column:
     """The post object's ``reply_count`` as a long; null when absent or not a whole number."""
-    return F.try_variant_get(F.col("_doc"), "$.reply_count", "bigint")
+    return whole_number("$.reply_count")
 
 
 def parse_posts(lines: DataFrame, keep: list[str]) -> DataFrame:

@@ -62,34 +62,39 @@ def table_path(root: str, name: str) -> str:
 WORD_LISTS = ("lexicon", "modifiers", "stop_words")
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` from the data folder ``root``, spread over the cluster if needed."""
+def read_table(spark: SparkSession, root: str, name: str, spread_rows: bool = True) -> DataFrame:
+    """Read table ``name`` from the data folder ``root``.
+
+    ``spread_rows`` is for row-local jobs; leave it off where a shuffle follows anyway.
+    """
     df = spark.read.parquet(table_path(root, name))
-    return df if name in WORD_LISTS else spread(df)
+    return df if name in WORD_LISTS or not spread_rows else spread(df)
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's parallelism when its scan has fewer splits.
+    """Round-robin ``df`` over the cluster's parallelism when its scan has only a few splits.
 
-    A large table is read in many splits and is returned unchanged.  A table stored as a
-    few large row groups would otherwise run all its row-local work (scoring, parsing,
-    regular expressions) in a handful of tasks; an explicit partition count is kept by
-    adaptive execution.
+    A table stored as a few large row groups would otherwise run all its row-local work (scoring,
+    parsing, regular expressions) in a handful of tasks.  From 64 splits on, a table is read as it is.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if df.rdd.getNumPartitions() >= min(target, 64):
         return df
     return df.repartition(target)
 
 
-def read_stream(spark: SparkSession, root: str, name: str, max_files: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
     """Read table ``name`` as a stream with its fixed schema.
 
     A table may be one Parquet file or a directory of part files; either way the stream
-    watches the data folder and picks up the table's files, ``max_files`` per micro-batch.
+    watches the data folder and picks up the table's files.  A micro-batch takes all files that are
+    there, or ``max_files`` of them if it is given; files come in order of modification, so a job with
+    a watermark then needs a delay that covers how far they are out of order.
     """
     path = table_path(root, name)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)

@@ -18,16 +18,14 @@ from pyspark.sql.streaming import StreamingQuery
 from postlens.functions import scoring
 from postlens.functions import text as T
 from postlens.functions.timeutil import utc_day, utc_hour, window_end
-from postlens.operators.dedup import first_version
 from postlens.operators.filters import FeedFilter
-from postlens.operators.merge import (SPAN, SPAN_BITS, committed_versions, merge_batch,
-                                      version_path)
+from postlens.operators.merge import merge_batch, version_path
 from postlens.operators.ranking import top_k_per_group
 from postlens.plans.common import lexicon
 from postlens.plans.feed_jobs import INGEST_COLUMNS, LINE_KEY
 from postlens.sources import archive, feed
 from postlens.sources.tables import read_stream
-from postlens.streaming.runner import LIVE_TRIGGER, batch_writer, output_of, start
+from postlens.streaming.runner import LIVE_TRIGGER, batch_writer, output_of, snapshot_writer, start
 
 ARCHIVE_SECONDS = 2
 
@@ -61,7 +59,7 @@ def start_live_sentiment_counts(spark: SparkSession, root: str, base: str,
                                 lines: DataFrame | None = None) -> StreamingQuery:
     """Running line counts per rounded label, complete mode, one snapshot per trigger."""
     w = label_counts_stream(spark, root, lines).writeStream.outputMode("complete") \
-        .foreachBatch(batch_writer(output_of(base)))
+        .foreachBatch(snapshot_writer(output_of(base)))
     return start(w, base, trigger)
 
 
@@ -80,8 +78,8 @@ def dashboard_row(counts: DataFrame) -> DataFrame:
 def start_dashboard_snapshot(spark: SparkSession, root: str, base: str,
                              trigger: dict = LIVE_TRIGGER,
                              lines: DataFrame | None = None) -> StreamingQuery:
-    """Replace the dashboard snapshot after every micro-batch (one folder per batch id)."""
-    write = batch_writer(output_of(base))
+    """Replace the dashboard snapshot after every micro-batch."""
+    write = snapshot_writer(output_of(base))
     w = label_counts_stream(spark, root, lines).writeStream.outputMode("complete") \
         .foreachBatch(lambda df, b: write(dashboard_row(df), b))
     return start(w, base, trigger)
@@ -109,7 +107,7 @@ def start_stream_trending_hashtags(spark: SparkSession, root: str, base: str, k:
     counts = (lines.select(F.window("arrived_at", "1 hour", "10 minutes").alias("w"),
                            F.explode(F.transform(T.hashtags("value"), F.lower)).alias("tag"))
               .groupBy("w", "tag").agg(F.count(F.lit(1)).alias("n")))
-    write = batch_writer(output_of(base))
+    write = snapshot_writer(output_of(base))
 
     def rank(df: DataFrame, batch_id: int) -> None:
         ranked = top_k_per_group(df.withColumn("window_start", F.col("w.start")), ["window_start"],
@@ -144,9 +142,13 @@ def start_stream_archive(spark: SparkSession, root: str, base: str,
     return start(stamped_line_stream(spark, root, lines).writeStream.foreachBatch(write), base, trigger)
 
 
-def first_line_windows(spark: SparkSession, root: str) -> DataFrame:
-    """The first line (smallest line_id) of each 2-second arrival window, closed by watermark."""
-    lines = read_stream(spark, root, "text_lines").withWatermark("arrived_at", "0 seconds")
+def first_line_windows(spark: SparkSession, root: str, late: str = "10 minutes") -> DataFrame:
+    """The first line (smallest line_id) of each 2-second arrival window.
+
+    A window closes once lines that arrived ``late`` after its end were read, so files may be read in
+    another order than they were written in, within that span.
+    """
+    lines = read_stream(spark, root, "text_lines").withWatermark("arrived_at", late)
     return lines.groupBy(F.window("arrived_at", f"{ARCHIVE_SECONDS} seconds").alias("window")) \
         .agg(F.min(F.struct("line_id", "value")).alias("min"))
 
@@ -157,7 +159,7 @@ def first_line_rows(windows: DataFrame) -> DataFrame:
 
 
 def start_stream_archive_first_line(spark: SparkSession, root: str, base: str,
-                                    trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
+                                    trigger: dict = LIVE_TRIGGER, late: str = "10 minutes") -> StreamingQuery:
     """Append the first line of each closed 2-second window to the CSV archive."""
     out = output_of(base)
 
@@ -167,7 +169,7 @@ def start_stream_archive_first_line(spark: SparkSession, root: str, base: str,
         rows.write.mode("overwrite").parquet(version_path(os.path.join(out, "index"), batch_id))
         rows.unpersist()
 
-    w = first_line_windows(spark, root).writeStream.outputMode("append").foreachBatch(write)
+    w = first_line_windows(spark, root, late).writeStream.outputMode("append").foreachBatch(write)
     return start(w, base, trigger)
 
 
@@ -180,10 +182,10 @@ def scored_post_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def start_stream_windowed_sentiment(spark: SparkSession, root: str, base: str,
-                                    trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
-    """Per-minute counts by threshold label with a 10-minute watermark, append mode."""
+                                    trigger: dict = LIVE_TRIGGER, late: str = "10 minutes") -> StreamingQuery:
+    """Per-minute counts by threshold label with a watermark ``late`` behind, append mode."""
     s = scored_post_stream(spark, root).where(F.col("created_at").isNotNull()) \
-        .withColumnRenamed("threshold", "label").withWatermark("created_at", "10 minutes")
+        .withColumnRenamed("threshold", "label").withWatermark("created_at", late)
     counts = s.groupBy(F.window("created_at", "1 minute").alias("window"), "label") \
         .agg(F.count(F.lit(1)).alias("count"))
     w = counts.select(F.col("window.start").alias("window_start"), "label",
@@ -202,10 +204,10 @@ def start_stream_scored_posts(spark: SparkSession, root: str, base: str,
 
 
 def start_stream_hashtag_totals_windowed(spark: SparkSession, root: str, base: str,
-                                         trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
-    """Hashtag counts per UTC day with a one-day watermark; closed days leave the state."""
+                                         trigger: dict = LIVE_TRIGGER, late: str = "1 day") -> StreamingQuery:
+    """Hashtag counts per UTC day with a watermark ``late`` behind; closed days leave the state."""
     posts = read_stream(spark, root, "posts").where(F.col("created_at").isNotNull()) \
-        .withWatermark("created_at", "1 day")
+        .withWatermark("created_at", late)
     counts = posts.select(F.window("created_at", "1 day").alias("window"),
                           F.explode(T.hashtags("text")).alias("hashtag")) \
         .groupBy("window", "hashtag").agg(F.count(F.lit(1)).alias("count"))
@@ -222,35 +224,20 @@ def start_approx_distinct_posters(spark: SparkSession, root: str, base: str,
         F.col("created_at").isNotNull() & F.col("user_id").isNotNull())
     agg = posts.groupBy(utc_hour("created_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("posts"), F.approx_count_distinct("user_id", 0.01).alias("users_est"))
-    w = agg.writeStream.outputMode("complete").foreachBatch(batch_writer(output_of(base)))
+    w = agg.writeStream.outputMode("complete").foreachBatch(snapshot_writer(output_of(base)))
     return start(w, base, trigger)
 
 
 def start_stream_dedup_posts(spark: SparkSession, root: str, base: str,
                              trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
-    """Append the first arrival of each post_id; later deliveries are dropped.
+    """Keep the first arrival of each post_id; other deliveries are dropped.
 
-    Inside a batch the earliest arrival per post_id wins; ids already written by earlier
-    batches are removed with an anti-join against the output, which is the record of seen
-    ids.  Each batch's output is partitioned by the post_id span (as in the keyed merge), so
-    a batch reads only the spans it touches.  Batch ``b`` only reads folders below ``b``, so
-    a replay rewrites the same rows.
+    A keyed merge in which the earliest ``received_at`` wins, so the result does not depend on how
+    deliveries fall into micro-batches, and a batch reads only the id spans it touches.
     """
     out = output_of(base)
     posts = read_stream(spark, root, "posts")
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        s = df.sparkSession
-        firsts = first_version(df).withColumn(SPAN, F.shiftright("post_id", SPAN_BITS))
-        earlier = [version_path(out, v) for v in committed_versions(s, out) if v < batch_id]
-        if earlier:
-            spans = [r[SPAN] for r in firsts.select(SPAN).distinct().collect()]
-            seen = s.read.option("basePath", out).parquet(*earlier) \
-                .where(F.col(SPAN).isin(spans)).select("post_id")
-            firsts = firsts.join(seen, "post_id", "left_anti")
-        firsts.write.mode("overwrite").partitionBy(SPAN).parquet(version_path(out, batch_id))
-
-    return start(posts.writeStream.foreachBatch(write), base, trigger)
+    return start(posts.writeStream.foreachBatch(lambda df, b: merge_batch(df, out, b, newest=False)), base, trigger)
 
 
 def start_stream_posts_upsert(spark: SparkSession, root: str, base: str,
@@ -258,15 +245,18 @@ def start_stream_posts_upsert(spark: SparkSession, root: str, base: str,
     """Merge each micro-batch into a keyed current-state table; a replayed batch changes nothing."""
     out = output_of(base)
     posts = read_stream(spark, root, "posts")
-    return start(posts.writeStream.foreachBatch(lambda df, b: merge_batch(df, out)), base, trigger)
+    return start(posts.writeStream.foreachBatch(lambda df, b: merge_batch(df, out, b)), base, trigger)
 
 
 def start_stream_feed_ingest(spark: SparkSession, root: str, base: str,
-                             rule: FeedFilter = FeedFilter(),
-                             trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
-    """Ingest landed feed lines continuously: quarantine and kept posts per batch folder."""
+                             rule: FeedFilter = FeedFilter(), trigger: dict = LIVE_TRIGGER,
+                             lines: DataFrame | None = None) -> StreamingQuery:
+    """Ingest landed feed lines continuously: quarantine and kept posts per batch folder.
+
+    ``lines`` is a stream in the shape of the feed line table, such as ``feed.landed_lines``.
+    """
     out = output_of(base)
-    lines = read_stream(spark, root, "feed_lines")
+    lines = lines if lines is not None else read_stream(spark, root, "feed_lines")
 
     def write(df: DataFrame, batch_id: int) -> None:
         df.persist()

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from postlens.operators.merge import committed_versions, version_path
+from postlens.operators.merge import committed_versions, delete_folder, version_path
 
 # The live jobs refresh every 3 seconds.
 LIVE_TRIGGER = {"processingTime": "3 seconds"}
@@ -63,6 +63,23 @@ def batch_writer(out: str, fmt: str = "parquet", options: dict | None = None
     return write
 
 
+def snapshot_writer(out: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that replaces a snapshot table with each micro-batch's result.
+
+    The new folder is committed first.  Then folders that this writer made are deleted, but for the
+    one before, which readers may still have open.
+    """
+    write, made = batch_writer(out), []
+
+    def replace(df: DataFrame, batch_id: int) -> None:
+        write(df, batch_id)
+        made.append(version_path(out, batch_id))
+        while len(made) > 2:
+            delete_folder(df.sparkSession, made.pop(0))
+
+    return replace
+
+
 def read_batches(spark: SparkSession, out: str, fmt: str = "parquet", schema=None,
                  options: dict | None = None) -> DataFrame:
     """All committed batch folders of ``out``, with the batch number as column ``v``."""

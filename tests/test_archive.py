@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlens.plans import archive_jobs
+from postlens.sources import archive
 
 
 def _records(content: str):
@@ -187,3 +188,9 @@ def test_archive_gaps_on_built_files(spark, tmp_path):
     expected = {(1, t0 + 2, t0 + 8, 3), (1, t0 + 12, t0 + 20, 4), (3, t0 + 4, t0 + 6, 1)}
     assert _gap_rows(spark, str(tmp_path)) == expected
     assert _brute_gaps(_brute_scan(str(tmp_path))) == expected
+
+
+def test_archive_keeps_records_with_stray_quotes(spark):
+    content = 'time,text\n2026-01-01 00:00:02,a 5" pipe\n2026-01-01 00:00:04,"x ""y"", z"\nno comma\n2026-01-01 00:00:06,"open\n'
+    rows = archive.parse_archive_files(spark.createDataFrame([(1, content)], "file_id long, content string")).orderBy("row_no").collect()
+    assert [(r.row_no, r.text) for r in rows] == [(1, 'a 5" pipe'), (2, 'x "y", z'), (3, None), (4, '"open')]

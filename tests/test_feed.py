@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from postlens.plans import feed_jobs
+from postlens.sources import feed
 
 WS = " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0       " \
      "         　"
@@ -115,3 +116,22 @@ def test_landed_files_become_numbered_lines(spark):
     assert posts == [(1, "hi\nthere"), (3, "")]
     reasons = sorted(r.reason for r in feed.rejected(lines, ["line_no"]).collect())
     assert reasons == ["malformed", "malformed", "missing_text"]
+
+
+def test_lines_with_trailing_content_and_field_types(spark):
+    """Made-up lines: what follows a post object makes its line malformed; fields keep their types."""
+    good = ['{"text":"a","text":"b"}', '{"text":"a","id":7,"created_at":"2026-06-01T10:00:00.000Z"}',
+            '{"text":"a","id":1.5,"created_at":"10:30"}', '{"text":"a","id":true,"created_at":12345,"user":{"id":"9"}}']
+    bad = ['{"text":"a"} xyz', '{"text":"a"}{"text":"b"}', '{"text":"a"},{"text":"b"}', '{"text":"a"}]', '{"text":"a"},']
+    for line in bad:
+        try:
+            json.loads(line)
+            raise AssertionError(line)
+        except ValueError:
+            pass
+    lines = spark.createDataFrame(list(enumerate(good + bad)), "line_no int, value string")
+    rows = {r.line_no: r for r in feed.parse_posts(lines, ["line_no"]).collect()}
+    assert sorted(rows) == [0, 1, 2, 3] and rows[0].text == "b"
+    assert [rows[k].post_id for k in range(4)] == [None, 7, None, None] and rows[3].user_id is None
+    assert [rows[k].time is None for k in range(4)] == [True, False, True, True]
+    assert {(r.line_no, r.reason) for r in feed.rejected(lines, ["line_no"]).collect()} == {(k, "malformed") for k in range(4, 9)}

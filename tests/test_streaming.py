@@ -10,6 +10,7 @@ from postlens.functions import scoring
 from postlens.functions import text as T
 from postlens.functions.timeutil import window_end
 from postlens.operators.dedup import first_version, latest_version
+from postlens.functions.text import hashtags
 from postlens.operators.merge import committed_versions, read_current
 from postlens.plans import feed_jobs, stream_jobs
 from postlens.plans.common import lexicon
@@ -105,28 +106,56 @@ def test_restart_neither_loses_nor_repeats(spark, sf001):
     assert spark.read.parquet(output_of(base)).count() == read_table(spark, sf001, "posts").count()
 
 
-def test_post_streams_across_many_batches(spark, data_root):
-    """Posts landed as one file per arrival day, so every day is its own micro-batch."""
-    import os
-    import time
+def _land(df, folder, name, parts, where=None):
+    """Add ``df`` to a table as ``parts`` files in no order of time, one of them empty."""
+    df = df if where is None else df.where(where)
+    df.repartition(parts, F.rand(3)).unionByName(df.limit(0).repartition(1)).write.mode("append") \
+        .parquet(f"{folder}/{name}.parquet")
 
-    root = os.path.join(data_root, "odd")
-    folder = work_dir(spark, "test_many_batches")
+
+def test_post_streams_on_shuffled_files_and_after_a_restart(spark, data_root):
+    """Later deliveries land first, in many files; a second round brings the earlier ones."""
+    root, folder = f"{data_root}/odd", work_dir(spark, "test_many_files")
     posts = read_table(spark, root, "posts")
-    days = sorted(r.d for r in posts.select(F.to_date("received_at").alias("d")).distinct().collect())
-    for i, d in enumerate(days):
-        posts.where(F.to_date("received_at") == F.lit(d)).coalesce(1).write \
-            .parquet(os.path.join(folder, "posts.parquet", f"day={i:03d}"))
-        time.sleep(0.05)
+    late = F.pmod(F.xxhash64("post_id", "received_at"), F.lit(2)) == 0
     dedup_base, upsert_base = work_dir(spark, "test_many_dedup"), work_dir(spark, "test_many_upsert")
-    run_to_end(jobs.start_stream_dedup_posts(spark, folder, dedup_base, trigger=UNTIL_DONE))
-    run_to_end(jobs.start_stream_posts_upsert(spark, folder, upsert_base, trigger=UNTIL_DONE))
+    for where in (late, ~late):
+        _land(posts, folder, "posts", 8, where)
+        run_to_end(jobs.start_stream_dedup_posts(spark, folder, dedup_base, trigger=UNTIL_DONE))
+        run_to_end(jobs.start_stream_posts_upsert(spark, folder, upsert_base, trigger=UNTIL_DONE))
+    assert len(committed_versions(spark, output_of(dedup_base))) == 2
+    cols = posts.columns
+    assert _bag(read_current(spark, output_of(dedup_base), posts.schema), cols) == _bag(first_version(posts), cols)
+    assert _bag(read_current(spark, output_of(upsert_base), posts.schema), cols) == _bag(latest_version(posts), cols)
+
+
+def test_watermarked_streams_count_every_row_of_shuffled_files(spark, sf001):
+    folder = work_dir(spark, "test_shuffled")
+    for name in ("posts", "text_lines"):
+        _land(read_table(spark, sf001, name), folder, name, 8)
+    read_table(spark, sf001, "lexicon").write.parquet(f"{folder}/lexicon.parquet")
+    posts = read_table(spark, sf001, "posts").where("created_at is not null")
+    assert stream_jobs.stream_windowed_sentiment(spark, folder).agg(F.sum("n")).first()[0] == posts.count()
+    tags = posts.select(F.explode(hashtags("text"))).count()
+    assert stream_jobs.stream_hashtag_totals_windowed(spark, folder).agg(F.sum("n")).first()[0] == tags
+    lines = read_table(spark, sf001, "text_lines")
+    first = lines.groupBy(F.window("arrived_at", "2 seconds")).agg(F.min("line_id").alias("line_id"))
+    got = stream_jobs.stream_archive_first_line(spark, folder)
+    assert _bag(got, ["line_id"]) == _bag(first, ["line_id"])
+
+
+def test_a_merge_that_died_loses_no_row_and_can_be_repeated(spark, sf001):
+    from postlens.operators.merge import delete_folder, merge_batch, version_path
+
+    table, posts = work_dir(spark, "test_died"), read_table(spark, sf001, "posts")
+    half = F.pmod("post_id", F.lit(2)) == 0
+    merge_batch(posts.where(half), table, 0)
+    merge_batch(posts.where(~half), table, 1)
+    delete_folder(spark, version_path(table, 1) + "/_SUCCESS")  # as if it had died before its commit
     cols = posts.columns
-    got = read_batches(spark, output_of(dedup_base)).select(*cols)
-    assert len(committed_versions(spark, output_of(dedup_base))) == len(days)
-    assert _bag(got, cols) == _bag(first_version(posts), cols)
-    upserted = read_current(spark, output_of(upsert_base), posts.schema)
-    assert _bag(upserted, cols) == _bag(latest_version(posts), cols)
+    assert _bag(read_current(spark, table, posts.schema), cols) == _bag(latest_version(posts.where(half)), cols)
+    merge_batch(posts.where(~half), table, 1)
+    assert _bag(read_current(spark, table, posts.schema), cols) == _bag(latest_version(posts), cols)
 
 
 def test_text_file_line_source_feeds_the_live_counts(spark):
