@@ -48,11 +48,9 @@ def score_tokens(text: Column | str) -> Column:
     """White-space tokens with edge punctuation stripped unless <= 2 characters remain."""
     pieces = F.filter(F.split(_col(text), WHITESPACE), lambda t: t != "")
 
-    def strip_if_word(t: Column) -> Column:
-        stripped = F.regexp_replace(t, EDGE_PUNCTUATION, "")
-        return F.when(F.length(stripped) <= 2, t).otherwise(stripped)
-
-    return F.transform(pieces, strip_if_word)
+    # Both forms first, so that the regular expression runs once per token.
+    both = F.transform(pieces, lambda t: F.struct(t.alias("whole"), F.regexp_replace(t, EDGE_PUNCTUATION, "").alias("word")))
+    return F.transform(both, lambda t: F.when(F.length(t["word"]) <= 2, t["whole"]).otherwise(t["word"]))
 
 
 @dataclass(frozen=True)
@@ -69,13 +67,7 @@ class Lexicon:
         The table is a fixed word list; its size is checked before it leaves the cluster,
         and a lexicon larger than ``max_terms`` raises so that callers use the join path.
         """
-        folded = (
-            table.where(F.col(term).isNotNull() & F.col(valence).isNotNull())
-            .where(~F.col(term).rlike(r"\s"))
-            .groupBy(F.lower(term).alias("term"))
-            .agg(F.avg(valence).alias("valence"))
-        )
-        rows = folded.limit(max_terms + 1).collect()
+        rows = folded_terms(table, term, valence).limit(max_terms + 1).collect()
         if len(rows) > max_terms:
             raise ValueError(
                 f"lexicon has more than {max_terms} terms; score it with score_by_join")
@@ -87,14 +79,21 @@ class Lexicon:
             n *= 2
         return n
 
+    def valences_of(self, tokens: Column) -> Column:
+        """Valence of each token of an array, matched ignoring case; each is lower-cased once."""
+        return F.transform(F.transform(tokens, lambda t: F.lower(t)), self.lookup_lower)
+
     def lookup(self, token: Column) -> Column:
         """Valence of a token matched ignoring case; 0.0 when the token is unknown."""
+        return self.lookup_lower(F.lower(token))
+
+    def lookup_lower(self, key: Column) -> Column:
+        """Valence of a lower-case token; 0.0 when it is unknown."""
         n = self._bucket_count()
         buckets: list[dict[str, float]] = [{} for _ in range(n)]
         for term, v in self.valences.items():
             buckets[zlib.crc32(term.encode("utf-8")) % n][term] = v
         table = F.from_json(F.lit(json.dumps(buckets)), "array<map<string,double>>")
-        key = F.lower(token)
         slot = (F.crc32(key) % F.lit(n) + F.lit(1)).cast("int")
         return F.coalesce(F.element_at(F.element_at(table, slot), key), F.lit(0.0))
 
@@ -144,9 +143,9 @@ def _sums(valences: Column) -> Column:
     return F.aggregate(valences, zero, step)
 
 
-def compound_of(s: Column) -> Column:
-    """Normalise a valence sum into [-1, 1], rounded to four decimals."""
-    return F.round(s / F.sqrt(s * s + F.lit(ALPHA)), 4)
+def compound_of(s: Column, digits: int = 4) -> Column:
+    """Normalise a valence sum into [-1, 1], rounded to ``digits`` decimals."""
+    return F.round(s / F.sqrt(s * s + F.lit(ALPHA)), digits)
 
 
 def _computed_once(df: DataFrame, **columns: Column) -> DataFrame:
@@ -169,7 +168,7 @@ def score(df: DataFrame, lexicon: Lexicon, text: str = "text", prefix: str = "",
     """
     vals = f"{prefix}_valences"
     sums = f"{prefix}_sums"
-    valences = F.transform(score_tokens(text), lexicon.lookup)
+    valences = lexicon.valences_of(score_tokens(text))
     staged = _computed_once(_computed_once(df, **{vals: valences}), **{sums: _sums(F.col(vals))})
     s, p, n, z = (F.col(sums)[k] for k in ("s", "p", "n", "z"))
     total = p + n + z
@@ -194,7 +193,7 @@ def compound_only(df: DataFrame, lexicon: Lexicon, text: str = "text",
                   out: str = "compound") -> DataFrame:
     """Add just the compound score of ``text``; null text gives null."""
     s_col = f"_{out}_sum"
-    s = F.aggregate(F.transform(score_tokens(text), lexicon.lookup), F.lit(0.0), lambda a, v: a + v)
+    s = F.aggregate(lexicon.valences_of(score_tokens(text)), F.lit(0.0), lambda a, v: a + v)
     staged = _computed_once(df, **{s_col: s})
     return staged.withColumn(
         out, F.when(F.col(text).isNotNull(), compound_of(F.col(s_col)))
@@ -202,24 +201,35 @@ def compound_only(df: DataFrame, lexicon: Lexicon, text: str = "text",
     ).drop(s_col)
 
 
+def folded_terms(table: DataFrame, term: str = "term", valence: str = "valence") -> DataFrame:
+    """A lexicon table as (term, valence): single words in lower case, the mean where several fold together."""
+    usable = F.col(term).isNotNull() & F.col(valence).isNotNull() & ~F.col(term).rlike(r"\s")
+    return table.where(usable).groupBy(F.lower(term).alias("term")).agg(F.avg(valence).alias("valence"))
+
+
+def term_rows(df: DataFrame, key: str, text: str = "text") -> DataFrame:
+    """(key, term, times): the lower-cased scoring tokens of each row, each once."""
+    terms = df.select(key, F.explode(F.transform(score_tokens(text), lambda t: F.lower(t))).alias("term"))
+    return terms.groupBy(key, "term").agg(F.count(F.lit(1)).alias("times"))
+
+
 def score_by_join(df: DataFrame, lexicon_table: DataFrame, key: str, text: str = "text",
-                  out: str = "compound") -> DataFrame:
-    """Compound score through an equi-join on tokens, for lexicons too big for a literal.
+                  share_digits: int = 3, compound_digits: int = 4) -> DataFrame:
+    """The scores of :func:`score` for a lexicon of any size, which stays a distributed table.
 
-    ``key`` must identify rows of ``df``.  Tokens are exploded, joined to the folded
-    lexicon (Spark chooses broadcast or shuffle by size), summed per key with partial
-    aggregation before the shuffle, and joined back.
+    ``key`` must identify rows of ``df``. Terms are joined to the folded lexicon (Spark chooses
+    broadcast or shuffle by size), summed per key, and joined back.
     """
-    folded = (lexicon_table.where(~F.col("term").rlike(r"\s"))
-              .groupBy(F.lower("term").alias("_tok"))
-              .agg(F.avg("valence").alias("_v")))
-    tokens = df.select(key, F.explode(score_tokens(text)).alias("_t")) \
-        .withColumn("_tok", F.lower("_t"))
-    sums = tokens.join(folded, "_tok", "left").groupBy(key).agg(
-        F.sum(F.coalesce("_v", F.lit(0.0))).alias("_s"))
-    return df.join(sums, key, "left").withColumn(
-        out, F.when(F.col(text).isNotNull(), compound_of(F.coalesce("_s", F.lit(0.0))))
-    ).drop("_s")
+    v, times = F.coalesce("valence", F.lit(0.0)), F.col("times")
+    part = lambda where, value: F.sum(F.when(where, value * times).otherwise(0.0))
+    sums = term_rows(df, key, text).join(folded_terms(lexicon_table), "term", "left").groupBy(key).agg(
+        F.sum(v * times).alias("_s"), part(v > 0, v + 1).alias("_p"), part(v < 0, 1 - v).alias("_n"), part(v == 0, F.lit(1.0)).alias("_z"))
+    total = F.col("_p") + F.col("_n") + F.col("_z")
+    known = lambda c: F.when(F.col(text).isNotNull(), F.coalesce(c, F.lit(0.0)))
+    return df.join(sums, key, "left").withColumns({
+        "neg": known(F.round(F.col("_n") / total, share_digits)), "neu": known(F.round(F.col("_z") / total, share_digits)),
+        "pos": known(F.round(F.col("_p") / total, share_digits)),
+        "compound": known(compound_of(F.col("_s"), compound_digits))}).drop("_s", "_p", "_n", "_z")
 
 
 def threshold_label(compound: Column | str, t: float = THRESHOLD) -> Column:

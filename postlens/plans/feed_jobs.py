@@ -74,7 +74,7 @@ def reply_activity_daily(spark: SparkSession, root: str) -> DataFrame:
     """
     parsed = feed.with_parsed(feed_lines(spark, root))
     posts_ = parsed.where(feed.is_post(parsed)).select(
-        F.try_to_timestamp(F.try_variant_get("_doc", "$.created_at", "string")).alias("time"),
+        feed.post_time().alias("time"),
         feed.reply_count().alias("reply_count"))
     return (posts_.where(F.col("time").isNotNull())
             .groupBy(utc_day("time").alias("day"))
@@ -83,6 +83,33 @@ def reply_activity_daily(spark: SparkSession, root: str) -> DataFrame:
                  F.avg("reply_count").alias("mean_reply_count")))
 
 
+def current_feed(lines: DataFrame) -> DataFrame:
+    """The state of every post id in the feed: its latest line's fields, or ``removed``.
+
+    A delete notice removes its post wherever it stands in the feed. ``versions`` counts the distinct
+    texts of an id. Lines are parsed once and grouped once.
+    """
+    parsed = feed.with_parsed(lines)
+    number = feed.whole_number("$.id")
+    posted = feed.is_post(parsed) & number.isNotNull()
+    notice = F.when(F.col("_object"), feed.whole_number("$.delete.id"))
+    rows = parsed.select(*LINE_KEY, "received_at", *feed.post_fields(), posted.alias("posted"), notice.alias("gone"))
+    line = F.struct("received_at", *LINE_KEY, "user_id", "time", "text", "lang")
+    states = rows.where("posted or gone is not null").select(
+        F.when(F.col("posted"), F.col("post_id")).otherwise(F.col("gone")).alias("post_id"),
+        F.when(F.col("posted"), line).alias("line"), "posted")
+    each = states.groupBy("post_id").agg(F.max("line").alias("line"), F.countDistinct("line.text").alias("versions"), F.bool_and("posted").alias("stands"))
+    return each.select("post_id", "line.user_id", "line.time", "line.received_at", "line.text", "line.lang", "versions", (~F.col("stands")).alias("removed"))
+
+
+def feed_current_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Write the feed's current state, removed ids in a folder of their own, and return the posts that stand."""
+    path = work_dir(spark, "feed_current_posts")
+    states = current_feed(feed_lines(spark, root))
+    states.write.partitionBy("removed").parquet(path)
+    return spark.read.schema(states.schema).parquet(path).where("not removed").drop("removed")
+
+
 def ingest(lines: DataFrame, out_dir: str, rule: FeedFilter = FeedFilter()) -> dict[str, str]:
     """Parse ``lines``, write rejected lines and kept, filtered posts under ``out_dir``.
 

@@ -59,6 +59,19 @@ def hashtag_sentiment_daily(spark: SparkSession, root: str) -> DataFrame:
         F.avg("compound").alias("mean_compound"))
 
 
+def hashtag_sentiment_shift(spark: SparkSession, root: str) -> DataFrame:
+    """Per lower-cased hashtag and UTC day: mean compound, and its change since the tag's last day with posts.
+
+    The window runs over daily means, at most one row per tag and day.
+    """
+    s = scored_current(spark, root, F.col("created_at").isNotNull() & F.col("text").isNotNull())
+    daily = s.select(F.explode(T.tag_set("text")).alias("tag"), utc_day("created_at").alias("day"), "compound").groupBy("tag", "day").agg(
+        F.count(F.lit(1)).alias("posts"), F.avg("compound").alias("mean_compound"))
+    w = Window.partitionBy("tag").orderBy("day")
+    return daily.withColumns({"previous_day": F.lag("day").over(w), "previous_compound": F.lag("mean_compound").over(w)}).withColumn(
+        "shift", F.round(F.col("mean_compound") - F.col("previous_compound"), 10))
+
+
 def daily_tag_posts(spark: SparkSession, root: str) -> DataFrame:
     """Posts per (UTC day, lower-cased hashtag) over current posts with a posting time.
 
@@ -298,6 +311,17 @@ FROM (SELECT *, unnest({TAG_SET_SQL}) AS tag FROM lab
 GROUP BY 1, 2
 """
 
+HASHTAG_SENTIMENT_SHIFT_SQL = SCORED_CURRENT_SQL + f"""
+, daily AS (
+  SELECT tag, CAST(created_at AS DATE) AS day, count(*) AS posts, avg(compound) AS mean_compound
+  FROM (SELECT *, unnest({TAG_SET_SQL}) AS tag FROM lab WHERE created_at IS NOT NULL AND text IS NOT NULL)
+  GROUP BY 1, 2
+)
+SELECT *, lag(day) OVER w AS previous_day, lag(mean_compound) OVER w AS previous_compound,
+       round(mean_compound - lag(mean_compound) OVER w, 10) AS shift
+FROM daily WINDOW w AS (PARTITION BY tag ORDER BY day)
+"""
+
 GEO_CELL_SENTIMENT_SQL = SCORED_CURRENT_SQL + """
 SELECT floor(lon * 10) / 10 AS cell_lon, floor(lat * 10) / 10 AS cell_lat, count(*) AS posts,
        avg(compound) AS mean_compound, count(*) FILTER (WHERE label = 1) AS positive,

@@ -94,14 +94,19 @@ def whole_number(path: str) -> Column:
     return F.when(kind == "BIGINT", F.try_variant_get("_doc", path, "bigint"))
 
 
+def post_time() -> Column:
+    """``created_at`` of ``_doc`` as a timestamp; null unless it is an ISO-8601 text."""
+    created = F.try_variant_get("_doc", "$.created_at", "string")
+    return F.when(created.rlike(ISO_TIME), F.try_to_timestamp(created))
+
+
 def post_fields() -> list[Column]:
     """Typed post fields read from ``_doc``."""
     doc = F.col("_doc")
-    created = F.try_variant_get(doc, "$.created_at", "string")
     return [
         whole_number("$.id").alias("post_id"),
         whole_number("$.user.id").alias("user_id"),
-        F.when(created.rlike(ISO_TIME), F.try_to_timestamp(created)).alias("time"),
+        post_time().alias("time"),
         F.variant_get(doc, "$.text", "string").alias("text"),
         F.try_variant_get(doc, "$.lang", "string").alias("lang"),
         F.try_variant_get(doc, "$.coordinates[0]", "double").alias("lon"),

@@ -135,3 +135,33 @@ def test_lines_with_trailing_content_and_field_types(spark):
     assert [rows[k].post_id for k in range(4)] == [None, 7, None, None] and rows[3].user_id is None
     assert [rows[k].time is None for k in range(4)] == [True, False, True, True]
     assert {(r.line_no, r.reason) for r in feed.rejected(lines, ["line_no"]).collect()} == {(k, "malformed") for k in range(4, 9)}
+
+
+def test_current_feed_applies_edits_and_deletions(spark):
+    """Made-up feed lines: an edit, a redelivery, a deletion before its post, and an unusable line."""
+    start = datetime.datetime(2026, 6, 1, tzinfo=datetime.timezone.utc)
+    values = ['{"delete":{"id":3}}', '{"id":1,"text":"first","lang":"en","created_at":"2026-06-01T10:00:00.000Z"}', '{"id":2,"text":"other"}',
+              '{"id":1,"text":"second","user":{"id":7}}', '{"id":1,"text":"second","user":{"id":7}}', '{"id":3,"text":"gone"}', '{"id":4,"text":5}', '{"id":']
+    lines = spark.createDataFrame([("a.json", k, start + datetime.timedelta(seconds=k), v) for k, v in enumerate(values)],
+                                  "file_name string, line_no int, received_at timestamp, value string")
+    found = {r["post_id"]: r for r in feed_jobs.current_feed(lines).collect()}
+    assert {k: (r["text"], r["user_id"], r["lang"], r["versions"], r["removed"]) for k, r in found.items()} == {
+        1: ("second", 7, None, 2, False), 2: ("other", None, None, 1, False), 3: ("gone", None, None, 1, True)}
+    assert found[1]["time"] is None
+
+
+def test_current_posts_of_a_whole_feed(spark, sf001):
+    latest, removed = {}, set()
+    for r in sorted(pq.read_table(os.path.join(sf001, "feed_lines.parquet")).to_pylist(), key=lambda r: (r["received_at"], r["file_name"], r["line_no"])):
+        try:
+            doc = json.loads(_trim(r["value"]))
+        except ValueError:
+            continue
+        if not isinstance(doc, dict):
+            continue
+        if isinstance(doc.get("text"), str) and type(doc.get("id")) is int:
+            latest[doc["id"]] = doc["text"]
+        elif isinstance(doc.get("delete"), dict) and type(doc["delete"].get("id")) is int:
+            removed.add(doc["delete"]["id"])
+    got = {r["post_id"]: r["text"] for r in feed_jobs.feed_current_posts(spark, sf001).collect()}
+    assert got == {k: v for k, v in latest.items() if k not in removed}

@@ -6,12 +6,16 @@ import os
 
 import pytest
 
-from postlens.plans import cloud_jobs, report_jobs, sentiment_jobs, sketch_jobs
+from postlens.plans import cloud_jobs, lexicon_jobs, report_jobs, sentiment_jobs, sketch_jobs, thread_jobs
 from tests.oracle import assert_same
 
 CASES = {
     "hourly_sentiment_trend": (report_jobs.hourly_sentiment_trend, report_jobs.HOURLY_SENTIMENT_TREND_SQL),
     "hashtag_sentiment_daily": (report_jobs.hashtag_sentiment_daily, report_jobs.HASHTAG_SENTIMENT_DAILY_SQL),
+    "hashtag_sentiment_shift": (report_jobs.hashtag_sentiment_shift, report_jobs.HASHTAG_SENTIMENT_SHIFT_SQL),
+    "reply_thread_sentiment": (thread_jobs.reply_thread_sentiment, thread_jobs.REPLY_THREAD_SENTIMENT_SQL),
+    "thread_tone_by_depth": (thread_jobs.thread_tone_by_depth, thread_jobs.THREAD_TONE_BY_DEPTH_SQL),
+    "corpus_lexicon_polarity": (lexicon_jobs.corpus_lexicon_polarity, lexicon_jobs.CORPUS_LEXICON_POLARITY_SQL),
     "geo_cell_sentiment": (report_jobs.geo_cell_sentiment, report_jobs.GEO_CELL_SENTIMENT_SQL),
     "user_sentiment_profile": (report_jobs.user_sentiment_profile, report_jobs.USER_SENTIMENT_PROFILE_SQL),
     "retweet_share_hourly": (report_jobs.retweet_share_hourly, report_jobs.RETWEET_SHARE_HOURLY_SQL),

@@ -90,3 +90,13 @@ def test_bundled_lexicon_scores_plain_words(spark):
     df = spark.createDataFrame([(1, "what a good day"), (2, "this is bad")], "id int, text string")
     got = {r.id: r.compound for r in compound_only(df, lex).collect()}
     assert got[1] > 0 > got[2]
+
+
+def test_join_gives_the_scores_of_the_literal_lexicon(spark, sf001):
+    from postlens.functions.scoring import Lexicon, score, score_by_join
+
+    posts = sentiment_jobs.current_posts(spark, sf001).select("post_id", "text")
+    table = spark.read.parquet(os.path.join(sf001, "lexicon.parquet"))
+    columns = ("post_id", "neg", "neu", "pos", "compound")
+    rows = lambda df: sorted(df.select(*columns).collect())
+    assert rows(score_by_join(posts, table, "post_id")) == rows(score(posts, Lexicon.from_table(table)))
