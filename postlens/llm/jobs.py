@@ -16,7 +16,7 @@ from postlens.llm.line_index import add_documents, drop_repeated_lines
 from postlens.llm.near_duplicates import near_duplicates
 from postlens.llm.passages import repeated_passages
 from postlens.llm.pieces import encode_texts, load_vocabulary
-from postlens.llm.quality_rules import fit_quality, score_quality
+from postlens.llm.quality_rules import fit_quality, labelled_texts, score_quality
 from postlens.llm.secrets import find_secrets
 from postlens.llm.token_trees import edit_trees, load_ranks, mask_personal, token_trees
 
@@ -24,8 +24,7 @@ from postlens.llm.token_trees import edit_trees, load_ranks, mask_personal, toke
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Rule counts and quality verdict of every document, by a classifier fitted on the labels table."""
     docs = documents(spark, root)
-    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "quality")
-    return score_quality(docs, fit_quality(docs.select("doc_id", "text").join(labels, "doc_id")))
+    return score_quality(docs, fit_quality(labelled_texts(docs, spark.read.parquet(f"{root}/labels.parquet"))))
 
 
 def held_out() -> Column:

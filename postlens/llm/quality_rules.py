@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from postlens.llm.blocks import (BLANKS, IS_BLANK, Block, mix, run_hashes, runs_inside, text_blocks,
                                  word_bounds, word_hashes)
+from postlens.llm.shared import stored
 
 BITS = 16
 SCALE = 100.0
@@ -86,6 +87,18 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["good", "buckets", "values"])
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, sample: int = 2000) -> DataFrame:
+    """Texts of at most ``sample`` labelled documents, half of either class, chosen by a hash of doc_id.
+
+    ``labels`` has doc_id and quality. The choice needs ids only, so that no text but those chosen is joined.
+    """
+    ids = docs.where("text is not null").select(F.col("doc_id").cast("long"))
+    known = labels.select(F.col("doc_id").cast("long"), "quality").where("quality in (0, 1)").join(ids, "doc_id", "left_semi")
+    halves = [known.where(F.col("quality") == good).orderBy(F.xxhash64("doc_id")).limit(sample // 2) for good in (0, 1)]
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return stored(texts.join(F.broadcast(halves[0].unionAll(halves[1])), "doc_id"), "quality-sample")
+
+
 def fit_quality(labelled: DataFrame, sample: int = 2000, rounds: int = 80, penalty: float = 1e-4) -> QualityModel | None:
     """Train on at most ``sample`` rows of (doc_id, text, quality), half of them of either class.
 
