@@ -73,7 +73,8 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """Common licences that a document or one of its lines consists of."""
-    return find_licenses(documents(spark, root), spark.createDataFrame(known_licenses(), "license_id string, text string"))
+    texts = [F.struct(F.lit(key).alias("license_id"), F.lit(text).alias("text")) for key, text in known_licenses()]
+    return find_licenses(documents(spark, root), spark.range(1).select(F.inline(F.array(*texts))))
 
 
 def document_passages(spark: SparkSession, root: str) -> DataFrame:
