@@ -7,7 +7,8 @@
 3. Inside a family the full shingle sets decide. A search spreads from text to text and compares each
    only with those not yet reached; sets are compared in numpy, so no table of pairs arises.
 4. A family of more shingles than one task should hold is split into blocks. Texts outside their
-   family's largest group then travel to the family's other blocks, until no link can be missing.
+   family's largest group then travel to the family's other blocks, until no link can be missing. They
+   travel in parties of a block's size, each of which meets a block in a task of its own.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm.blocks import text_blocks
@@ -95,10 +96,25 @@ def _link(part: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"node": part["root"], "root": least})[lambda x: x["node"] != x["root"]].drop_duplicates()
 
 
+def meetings(rows: DataFrame, travels: Column) -> DataFrame:
+    """Bring the texts that travel to all other blocks of their family: (family, block, party, shingles, root, asking).
+
+    However many travel, a party and the block that it meets hold about two blocks' shingles together.
+    """
+    rows = rows.withColumn("asking", travels)
+    parties = rows.where("asking").groupBy("family").agg(F.ceil(F.sum(F.size("shingles")) / BLOCK_SHINGLES).cast("int").alias("parties"))
+    rows = rows.join(parties, "family")
+    shape = ("family", "block", "party", "shingles", "root", "asking")
+    at_home = rows.withColumns({"party": F.explode(F.sequence(F.lit(0), F.col("parties") - 1)), "asking": F.lit(False)})
+    away = rows.where("asking").withColumn("to", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("`to` <> block")
+    away = away.withColumns({"block": F.col("to").cast("int"), "party": F.pmod(F.xxhash64("node", F.lit(1)), "parties").cast("int")})
+    return at_home.select(*shape).unionByName(away.select(*shape))
+
+
 def link_classes(sets: DataFrame) -> DataFrame:
     """Components of the texts in ``sets`` (family, node, block, blocks, shingles): (node, root)."""
-    link = lambda rows: rows.groupBy("family", "block").applyInPandas(_link, "node long, root long")
-    links = stored(link(sets.select("family", "block", "shingles", F.col("node").alias("root"), F.lit(True).alias("asking"))), "near-duplicates")
+    link = lambda rows: rows.groupBy("family", "block", "party").applyInPandas(_link, "node long, root long")
+    links = stored(link(sets.select("family", "block", F.lit(0).alias("party"), "shingles", F.col("node").alias("root"), F.lit(True).alias("asking"))), "near-duplicates")
     split = sets.where("blocks > 1")
     if split.isEmpty():
         return components(links)
@@ -109,10 +125,7 @@ def link_classes(sets: DataFrame) -> DataFrame:
         largest = sizes.groupBy("family").agg(F.max_by("root", F.struct("members", "root")).alias("largest"))
         rows = rows.join(largest, "family")
         travels = F.col("root") != F.col("largest") if everyone else F.col("node") == F.col("root")
-        away = rows.where(travels).withColumn("to", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("`to` <> block")
-        shape = ("family", "block", "shingles", "root", "asking")
-        new = link(rows.withColumn("asking", F.lit(False)).select(*shape).unionByName(
-            away.withColumns({"block": F.col("to").cast("int"), "asking": F.lit(True)}).select(*shape)))
+        new = link(meetings(rows, travels))
         links = stored(links.unionByName(new), "near-duplicates")
     return components(links)
 
