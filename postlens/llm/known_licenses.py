@@ -1,5 +1,8 @@
 """Texts of common software and content licences, and the notices that name them."""
 
+import re
+from pathlib import Path
+
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
@@ -41,9 +44,39 @@ NAMES = {
 OPENINGS = ("Licensed under", "Released under", "This work is licensed under", "This software is released under")
 
 
+#: The university's names in its licence, and what others write there.
+HOLDERS = {"name of the University": "name of the copyright holder", "BY THE REGENTS": "BY THE COPYRIGHT HOLDERS", "SHALL THE REGENTS": "SHALL THE COPYRIGHT HOLDER"}
+
+
+def bsd_licenses(text: str) -> list[tuple[str, str]]:
+    """The three-clause licence and the two-clause one, as commonly written."""
+    text = text[text.index("Redistribution and use"):]
+    general = text
+    for name, other in HOLDERS.items():
+        general = general.replace(name, other)
+    forms = [("BSD-3-Clause", "3", text), ("BSD-3-Clause", "3", general), ("BSD-2-Clause", "2", re.sub(r"(?s)3\. Neither.*?permission\.\n", "", general))]
+    forms += [(key, n, re.sub(r"(?m)^[123]\. ", "* ", form)) for key, n, form in forms]
+    return [(key, title + rights + form) for key, n, form in forms for title in ("", f"BSD {n}-Clause License\n") for rights in ("", "All rights reserved.\n")]
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """The longer licences, with and without the advice on use after their terms, and with either kind of link."""
+    found = []
+    for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt")):
+        text = path.read_text()
+        if path.stem == "BSD-3-Clause":
+            found += bsd_licenses(text)
+            continue
+        end = re.search("END OF TERMS AND CONDITIONS", text)
+        forms = {text, text[:end.end()]} if end else {text}
+        forms |= {form.replace("http://", "https://") for form in forms}
+        found += [(path.stem, form) for form in sorted(forms)]
+    return found
+
+
 def known_licenses() -> list[tuple[str, str]]:
     """(license id, text) of full texts, and of one-sentence notices made of the openings and names."""
     texts = [("MIT", MIT), ("MIT", "MIT License\n" + MIT),
              ("ISC", f"{ISC_GRANT}, provided that the above copyright notice and this permission notice appear in all copies.\n{ISC_DISCLAIMER}"),
              ("0BSD", f"{ISC_GRANT}.\n{ISC_DISCLAIMER}"), ("all-rights-reserved", "All rights reserved.")]
-    return texts + [(key, f"{opening} {name}") for key, name in NAMES.items() for opening in OPENINGS]
+    return texts + full_texts() + [(key, f"{opening} {name}") for key, name in NAMES.items() for opening in OPENINGS]
