@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.llm.block_names import exact_duplicates
 from postlens.llm.blocks import documents
 from postlens.llm.decontamination import find_contamination
 from postlens.llm.known_licenses import known_licenses
@@ -44,6 +45,11 @@ def document_copies(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates(documents(spark, root))
 
 
+def document_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Documents of equal text but for the case of A-Z, and which of them stays."""
+    return exact_duplicates(documents(spark, root))
+
+
 def document_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that an earlier document holds too, as counts and a digest."""
     docs = documents(spark, root).select("doc_id", "text")
