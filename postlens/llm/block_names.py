@@ -5,8 +5,9 @@ among the distinct ones is its name. Then two adjacent names of a text become a
 named in the same way, and so on until each text has a single name. No two different texts can share one,
 since names come from comparing contents and not from hashes.
 
-The sort order ends with a row's own number, so rows that hold the same block spread over as many tasks as
-any others. A block's bytes are shuffled once; all later steps handle integers.
+Blocks are sorted by digest first, so that Spark can choose the sort's ranges from short samples. The order
+ends with a row's own number, so rows that hold the same block spread over as many tasks as any others. A
+block's bytes are shuffled once; all later steps handle integers.
 """
 
 from __future__ import annotations
@@ -24,10 +25,12 @@ from pyspark.sql import functions as F
 from postlens.llm.shared import stored
 
 BLOCK_BYTES = 4096
+#: Bytes of a key that ranges are chosen by: the digest before a block, or a whole pair of names.
+KEY_START = 64
 
 
 def text_blocks(docs: DataFrame, text: str, size: int) -> DataFrame:
-    """(row, at, size, doc_id, text_sha256, key): the blocks of each text in which A-Z are lower-cased.
+    """(row, at, size, doc_id, text_sha256, key): the blocks of each text in which A-Z are lower-cased, each after its digest.
 
     An empty or null text is one empty block. ``doc_id`` and the digest stand only in a text's first block.
     """
@@ -37,9 +40,9 @@ def text_blocks(docs: DataFrame, text: str, size: int) -> DataFrame:
     starts = F.sequence(F.lit(0), F.greatest(F.octet_length("data") - 1, F.lit(0)), F.lit(size))
     cut = rows.select("row", "doc_id", "digest", F.size(starts).cast("long").alias("size"),
                       F.posexplode(F.transform(starts, lambda i: F.substring(F.col("data"), i + 1, F.lit(size)))).alias("at", "key"))
-    first = F.col("at") == 0
+    first, key = F.col("at") == 0, F.concat(F.sha2("key", 256).cast("binary"), "key")
     return cut.select("row", F.col("at").cast("long").alias("at"), "size", F.when(first, F.col("doc_id")).alias("doc_id"),
-                      F.when(first, F.col("digest")).alias("text_sha256"), "key")
+                      F.when(first, F.col("digest")).alias("text_sha256"), key.alias("key"))
 
 
 def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,6 +58,9 @@ def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opens = np.ones(len(keys), np.int64)
         opens[1:] = pc.not_equal(keys[1:], keys[:-1]).to_numpy(zero_copy_only=False)
         opens[0] = keys[0].as_py() != last
+        starts = pc.binary_slice(keys, 0, KEY_START)
+        if (pc.equal(starts[1:], starts[:-1]).to_numpy(zero_copy_only=False) & (opens[1:] > 0)).any():
+            raise ValueError("two different blocks have the same digest")
         place = count + np.cumsum(opens)
         first, last, count = keys[0].as_py() if first is None else first, keys[-1].as_py(), int(place[-1])
         others = [batch.column(c) for c in ("row", "at", "size", "doc_id", "text_sha256")]
@@ -75,7 +81,7 @@ def name_keys(rows: DataFrame) -> DataFrame:
     afterwards, from one row for each partition; a key that runs on into the next one counts once.
     """
     kind = rows.schema["doc_id"].dataType.simpleString()
-    placed = stored(rows.repartitionByRange("key", "row", "at").sortWithinPartitions("key").mapInArrow(
+    placed = stored(rows.repartitionByRange(F.substring("key", 1, KEY_START), "row", "at").sortWithinPartitions("key").mapInArrow(
         places, f"row long, at long, size long, doc_id {kind}, text_sha256 string, part int, place long, first binary, last binary"), "block-names")
     in_order = Window.orderBy("part")
     runs_on = F.coalesce((F.lag("last").over(in_order) == F.col("first")).cast("long"), F.lit(0))
@@ -121,5 +127,6 @@ def exact_duplicates(docs: DataFrame, text: str = "text", block_bytes: int = BLO
     """
     names = text_names(docs, text, block_bytes)
     groups = names.groupBy("level", "name").agg(F.max(F.struct("doc_id", "row")).alias("keep"), F.count(F.lit(1)).alias("group_size"))
+    groups = stored(groups, "block-names")  # the join below can then split a large group
     return names.join(groups, ["level", "name"]).select(
         "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("keep.row")).alias("kept"), "text_sha256")
