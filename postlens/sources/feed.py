@@ -18,8 +18,8 @@ LINE_TRIM = r"^" + EDGE_SPACE + r"*\x{FEFF}?" + EDGE_SPACE + r"*|" + EDGE_SPACE
 
 # Closes the array that a line is parsed in; not a text that feeds contain.
 END_MARK = "end-of-line-7c1f2e90"
-# ISO-8601 date and time, with seconds, fraction and zone optional.
-ISO_TIME = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}([.,]\d+)?)?\s*(Z|[+-]\d{2}(:?\d{2})?)?)?$"
+# ISO-8601 date, time of day (seconds and fraction optional) and zone.
+ISO_DATE, ISO_CLOCK, ISO_ZONE = r"\d{4}-\d{2}-\d{2}", r"[T ]\d{2}:\d{2}(:\d{2}([.,]\d+)?)?", r"\s*(Z|[+-]\d{2}(:?\d{2})?)"
 
 REASON_MALFORMED = "malformed"
 REASON_MISSING_TEXT = "missing_text"
@@ -94,23 +94,42 @@ def whole_number(path: str) -> Column:
     return F.when(kind == "BIGINT", F.try_variant_get("_doc", path, "bigint"))
 
 
-def post_time() -> Column:
-    """``created_at`` of ``_doc`` as a timestamp; null unless it is an ISO-8601 text."""
-    created = F.try_variant_get("_doc", "$.created_at", "string")
-    return F.when(created.rlike(ISO_TIME), F.try_to_timestamp(created))
+def text_value(path: str) -> Column:
+    """The text at ``path`` of ``_doc``; null for other JSON types."""
+    kind = F.schema_of_variant(F.variant_get("_doc", path, "variant"))
+    return F.when(kind == "STRING", F.try_variant_get("_doc", path, "string"))
+
+
+def number(path: str) -> Column:
+    """The number at ``path`` of ``_doc`` as a double; null for other JSON types."""
+    kind = F.schema_of_variant(F.variant_get("_doc", path, "variant"))
+    return F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.try_variant_get("_doc", path, "double"))
+
+
+def post_time(needs_zone: bool = False) -> Column:
+    """``created_at`` of ``_doc`` as a timestamp; null unless it is an ISO-8601 text.
+
+    A time without a zone is in UTC, whatever zone the session has; with ``needs_zone`` it is null.
+    """
+    created = text_value("$.created_at")
+    zoned = F.when(created.rlike(f"^{ISO_DATE}{ISO_CLOCK}{ISO_ZONE}$"), created)
+    if not needs_zone:
+        zoned = F.coalesce(zoned, F.when(created.rlike(f"^{ISO_DATE}{ISO_CLOCK}$"), F.concat(created, F.lit("Z"))),
+                           F.when(created.rlike(f"^{ISO_DATE}$"), F.concat(created, F.lit("T00:00Z"))))
+    seconds = F.regexp_replace(zoned, r"^(.{13}:\d{2})(?!:)", "$1:00")  # Spark wants seconds before a zone
+    return F.try_to_timestamp(F.replace(seconds, F.lit(","), F.lit(".")))
 
 
-def post_fields() -> list[Column]:
-    """Typed post fields read from ``_doc``."""
-    doc = F.col("_doc")
+def post_fields(needs_zone: bool = False) -> list[Column]:
+    """Typed post fields read from ``_doc``; a field of another JSON type is null."""
     return [
         whole_number("$.id").alias("post_id"),
         whole_number("$.user.id").alias("user_id"),
-        post_time().alias("time"),
-        F.variant_get(doc, "$.text", "string").alias("text"),
-        F.try_variant_get(doc, "$.lang", "string").alias("lang"),
-        F.try_variant_get(doc, "$.coordinates[0]", "double").alias("lon"),
-        F.try_variant_get(doc, "$.coordinates[1]", "double").alias("lat"),
+        post_time(needs_zone).alias("time"),
+        F.variant_get("_doc", "$.text", "string").alias("text"),
+        text_value("$.lang").alias("lang"),
+        number("$.coordinates[0]").alias("lon"),
+        number("$.coordinates[1]").alias("lat"),
     ]
 
 
