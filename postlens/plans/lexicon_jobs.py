@@ -1,4 +1,4 @@
-"""Scoring with lexicons of any size: a lexicon grown from the posts themselves."""
+"""Beyond the given lexicon: one grown from the posts themselves, and a model that learns to do without."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions import scoring
-from postlens.plans.common import current
+from postlens.operators.learned_labels import fit_labels, label_table, learned_labels
+from postlens.plans.common import current, labelled, lexicon
 from postlens.plans.report_jobs import SCORED_CURRENT_SQL
 from postlens.sources.tables import read_table, work_dir
 
@@ -34,6 +35,31 @@ def corpus_lexicon_polarity(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("post_id", "neg", "neu", "pos", "compound")
 
 
+def train_sentiment(posts: DataFrame, folder: str) -> DataFrame:
+    """Learn the labels of ``posts`` (post_id, text, true_label), and write model, labels and their accuracy to ``folder``.
+
+    Posts whose id is divisible by 5 are held out from training; the report is about them. Returns the labels.
+    """
+    posts = posts.withColumn("held_out", F.col("post_id") % 5 == 0)
+    model = fit_labels(posts.where(~F.col("held_out")), label="true_label")
+    if model:
+        model.write().save(f"{folder}/model")
+        found = learned_labels(posts, model)
+    else:
+        found = posts.withColumn("label", F.lit(0))
+    found.select("post_id", "held_out", "true_label", "label").write.parquet(f"{folder}/labels")
+    found = posts.sparkSession.read.parquet(f"{folder}/labels")
+    label_table(found.where("held_out"), "true_label", "label").write.parquet(f"{folder}/report")
+    return found
+
+
+def learned_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Current posts labelled from their text alone, by a model of what the lexicon says about four fifths of them."""
+    posts = labelled(current(spark, root).where(F.col("text").isNotNull()), lexicon(spark, root), clean=False)
+    posts = posts.select("post_id", "text", F.col("label").alias("true_label"))
+    return train_sentiment(posts, work_dir(spark, "learned_sentiment")).select("post_id", "held_out", "label")
+
+
 CORPUS_LEXICON_POLARITY_SQL = SCORED_CURRENT_SQL + """
 , seen AS (
   SELECT DISTINCT post_id, lower(tok) AS term FROM toks

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from postlens.functions.timeutil import utc_day
 from postlens.operators.merge import read_current
 from postlens.sources import archive
-from postlens.sources.tables import POSTS_SCHEMA, work_dir
+from postlens.sources.tables import POSTS_SCHEMA, read_stream, work_dir
 from postlens.streaming import jobs
+from postlens.streaming.gaps import GAP_SCHEMA, start_stream_archive_gaps, waiting_gaps
 from postlens.streaming.runner import (UNTIL_DONE, open_windows, output_of, read_batches,
                                        read_snapshot, run_to_end)
 
@@ -83,6 +84,13 @@ def stream_archive_first_line(spark: SparkSession, root: str) -> DataFrame:
     return closed.unionByName(still_open).select("time", "line_id", "text")
 
 
+def stream_archive_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Breaks of the whole line stream: those the job reported, and those still waiting when the input ended."""
+    base = work_dir(spark, "stream_archive_gaps")
+    run_to_end(start_stream_archive_gaps(read_stream(spark, root, "text_lines"), base, trigger=UNTIL_DONE))
+    return spark.read.schema(GAP_SCHEMA).parquet(output_of(base)).unionByName(waiting_gaps(spark, base))
+
+
 def stream_windowed_sentiment(spark: SparkSession, root: str) -> DataFrame:
     base = _run(spark, "stream_windowed_sentiment", jobs.start_stream_windowed_sentiment, root=root)
     closed = spark.read.parquet(output_of(base))
