@@ -16,7 +16,7 @@ from postlens.llm.language_id import UNDETERMINED, fit_languages, identify_langu
 from postlens.llm.line_index import add_documents, drop_repeated_lines
 from postlens.llm.near_duplicates import near_duplicates
 from postlens.llm.pieces import encode_texts, load_vocabulary
-from postlens.llm.shared import stored
+from postlens.sources.tables import stored
 
 
 def columns(docs: DataFrame) -> list[Column]:

@@ -23,6 +23,8 @@ NON_LETTER = r"[^a-zA-Z#]"
 
 HASHTAG = r"#(" + WORD + r"+)"
 MENTION_HANDLE = r"@(" + WORD + r"+)"
+# A mention but for the @ of an e-mail address.
+ADDRESSED_HANDLE = r"(?<!" + WORD + r")@(" + WORD + r"+)"
 RETWEET_HANDLE = r"RT @(" + WORD + r"+):"
 # A word in the keyword sense: a maximal run of word characters.
 WORD_RUN = WORD + r"+"
@@ -95,6 +97,12 @@ def mentions(text: Column | str) -> Column:
     )
 
 
+def addressed_handles(text: Column | str) -> Column:
+    """Distinct lower-cased handles that a text mentions, e-mail addresses left out; null text gives []."""
+    found = F.regexp_extract_all(_col(text), F.lit(ADDRESSED_HANDLE), 1)
+    return F.coalesce(F.array_distinct(F.transform(found, lambda h: F.lower(h))), F.array().cast("array<string>"))
+
+
 def retweet_handles(text: Column | str) -> Column:
     """Handles that sit inside ``RT @handle:`` markers, in order."""
     return F.coalesce(

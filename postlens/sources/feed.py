@@ -133,6 +133,11 @@ def post_fields(needs_zone: bool = False) -> list[Column]:
     ]
 
 
+def handle() -> Column:
+    """The author's lower-cased handle; null if it is empty or not a text."""
+    return F.nullif(F.lower(text_value("$.user.handle")), F.lit(""))
+
+
 def reply_count() -> Column:
     """The post object's ``reply_count`` as a long; null when absent or not a whole number."""
     return whole_number("$.reply_count")
