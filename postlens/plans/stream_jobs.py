@@ -20,6 +20,7 @@ from postlens.operators.merge import read_current
 from postlens.sources import archive
 from postlens.sources.tables import POSTS_SCHEMA, read_stream, work_dir
 from postlens.streaming import jobs
+from postlens.streaming.answers import MENTION_SCHEMA, open_mentions, start_answered_mentions
 from postlens.streaming.gaps import GAP_SCHEMA, start_stream_archive_gaps, waiting_gaps
 from postlens.streaming.runner import (UNTIL_DONE, open_windows, output_of, read_batches,
                                        read_snapshot, run_to_end)
@@ -91,6 +92,13 @@ def stream_archive_gaps(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(GAP_SCHEMA).parquet(output_of(base)).unionByName(waiting_gaps(spark, base))
 
 
+def answered_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Every mention of the feed with its answers: those reported, and those still open when the input ended."""
+    base = work_dir(spark, "answered_mentions")
+    run_to_end(start_answered_mentions(read_stream(spark, root, "feed_lines"), base, trigger=UNTIL_DONE))
+    return spark.read.schema(MENTION_SCHEMA).parquet(output_of(base)).unionByName(open_mentions(spark, base))
+
+
 def stream_windowed_sentiment(spark: SparkSession, root: str) -> DataFrame:
     base = _run(spark, "stream_windowed_sentiment", jobs.start_stream_windowed_sentiment, root=root)
     closed = spark.read.parquet(output_of(base))
