@@ -14,6 +14,7 @@ folders stay until the table's owner removes them.
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ from postlens.operators.dedup import first_version, latest_version
 
 SPAN_BITS = 48
 SPAN = "_span"
+# In each version's folder: the newest folder of every span, as JSON. Readers of Parquet skip its name.
+SPAN_LIST = "_current_spans"
 
 
 def version_path(table: str, version: int) -> str:
@@ -55,17 +58,40 @@ def committed_versions(spark: SparkSession, table: str) -> list[int]:
     return sorted(out)
 
 
+def newest_version(spark: SparkSession, table: str) -> int:
+    """The greatest version number in use, also by a merge that never finished; -1 for a new table."""
+    _, root, fs = _fs(spark, table)
+    names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+    return max((int(n[2:]) for n in names if n.startswith("v=")), default=-1)
+
+
 def span_folders(spark: SparkSession, table: str, below: int | None = None) -> dict[str, str]:
-    """The newest committed folder of each span, from versions under ``below`` if it is given."""
-    out = {}
-    for version in committed_versions(spark, table):
-        if below is None or version < below:
-            _, root, fs = _fs(spark, version_path(table, version))
-            for status in fs.listStatus(root):
-                name = status.getPath().getName()
-                if name.startswith(SPAN + "="):
-                    out[name.partition("=")[2]] = status.getPath().toString()
-    return out
+    """The newest committed folder of each span, from versions under ``below`` if it is given.
+
+    A version holds the list of all current folders, so one listing of the table and one file are read however many
+    versions there are. Only if a merge ended before it wrote its list are the versions before it looked at.
+    """
+    jvm, root, fs = _fs(spark, table)
+    names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+    path = lambda *parts: jvm.org.apache.hadoop.fs.Path("/".join(parts))
+    newer: dict[str, str] = {}
+    for name in sorted((n for n in names if n.startswith("v=") and (below is None or int(n[2:]) < below)), reverse=True):
+        if fs.exists(path(table, name, "_SUCCESS")):
+            if fs.exists(path(table, name, SPAN_LIST)):
+                stream = fs.open(path(table, name, SPAN_LIST))
+                try:
+                    return json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")) | newer
+                finally:
+                    stream.close()
+            newer = own_spans(spark, table, name) | newer
+    return newer
+
+
+def own_spans(spark: SparkSession, table: str, name: str) -> dict[str, str]:
+    """The span folders that one version wrote itself."""
+    _, folder, fs = _fs(spark, f"{table}/{name}")
+    found = [s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith(SPAN + "=")]
+    return {p.getName().partition("=")[2]: p.toString() for p in found}
 
 
 def read_current(spark: SparkSession, table: str, schema) -> DataFrame:
@@ -83,7 +109,7 @@ def merge_batch(batch: DataFrame, table: str, version: int | None = None, key: s
     """
     spark = batch.sparkSession
     if version is None:
-        version = max(committed_versions(spark, table), default=-1) + 1
+        version = newest_version(spark, table) + 1
     incoming = batch.withColumn(SPAN, F.shiftright(F.col(key), SPAN_BITS))
     spans = [str(r[SPAN]) for r in incoming.select(SPAN).distinct().collect()]
     folders = span_folders(spark, table, version)
@@ -92,4 +118,9 @@ def merge_batch(batch: DataFrame, table: str, version: int | None = None, key: s
         earlier = spark.read.schema(batch.schema).parquet(*touched)
         incoming = earlier.withColumn(SPAN, F.shiftright(F.col(key), SPAN_BITS)).unionByName(incoming)
     pick = latest_version if newest else first_version
-    pick(incoming, key, order).write.mode("overwrite").partitionBy(SPAN).parquet(version_path(table, version))
+    path = version_path(table, version)
+    pick(incoming, key, order).write.mode("overwrite").partitionBy(SPAN).parquet(path)
+    jvm, spans_file, fs = _fs(spark, os.path.join(path, SPAN_LIST))
+    stream = fs.create(spans_file, True)
+    stream.write(bytearray(json.dumps(folders | own_spans(spark, table, os.path.basename(path))).encode()))
+    stream.close()

@@ -111,6 +111,15 @@ def first_post_per_window(spark: SparkSession, root: str,
                          F.col("_f.post_id").alias("post_id"), F.col("_f.text").alias("text"))
 
 
+FIRST_POST_PER_WINDOW_SQL = """
+WITH w AS (SELECT *, epoch_us(received_at) // 2000000 * 2 + 2 AS ends FROM posts), t AS (
+  SELECT *, make_timestamptz(ends * 1000000) AS time FROM w
+  QUALIFY row_number() OVER (PARTITION BY ends ORDER BY post_id, received_at) = 1
+)
+SELECT time, strftime(time, '%Y-%m-%d %H:%M:%S') AS stamp, post_id, text FROM t
+"""
+
+
 def post_line_sink(spark: SparkSession, root: str) -> DataFrame:
     """Write post texts as ``\\n``-terminated UTF-8 lines, then read the lines back.
 

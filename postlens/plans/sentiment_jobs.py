@@ -117,6 +117,21 @@ def conversation_sentiment(spark: SparkSession, root: str) -> DataFrame:
         .alias("last_compound"))
 
 
+CONVERSATION_SENTIMENT_SQL = r"""
+WITH lex AS (SELECT lower(term) AS term, avg(valence) AS v FROM lexicon WHERE NOT regexp_matches(term, '\s') GROUP BY 1),
+turns AS (SELECT row_number() OVER () AS id, * FROM conversations WHERE text IS NOT NULL), pieces AS (
+  SELECT id, unnest(string_split_regex(text, '[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}]+')) AS t FROM turns
+), toks AS (
+  SELECT id, CASE WHEN length(s) <= 2 THEN t ELSE s END AS tok
+  FROM (SELECT id, t, regexp_replace(t, '^[[:punct:]]+|[[:punct:]]+$', '', 'g') AS s FROM pieces WHERE t <> '')
+), sums AS (SELECT id, sum(coalesce(v, 0)) AS s FROM toks LEFT JOIN lex ON lower(tok) = term GROUP BY id),
+scored AS (SELECT turns.*, round(coalesce(s, 0) / sqrt(coalesce(s, 0) ** 2 + 15), 4) AS compound FROM turns LEFT JOIN sums USING (id))
+SELECT conv_id, role, count(*) AS turns, avg(compound) AS mean_compound, min(turn) AS first_turn, max(turn) AS last_turn,
+       first(compound ORDER BY turn DESC NULLS LAST, compound) AS last_compound
+FROM scored GROUP BY conv_id, role
+"""
+
+
 def custom_scorer(spark: SparkSession, root: str, fn: Scorer = punctuation_scorer) -> DataFrame:
     """Score post rows with a user-supplied scorer through the typed adapter, then label them."""
     scored = posts(spark, root).select("post_id", "received_at",

@@ -22,7 +22,7 @@ from postlens.sources.tables import POSTS_SCHEMA, read_stream, work_dir
 from postlens.streaming import jobs
 from postlens.streaming.answers import MENTION_SCHEMA, open_mentions, start_answered_mentions
 from postlens.streaming.gaps import GAP_SCHEMA, start_stream_archive_gaps, waiting_gaps
-from postlens.streaming.runner import (UNTIL_DONE, open_windows, output_of, read_batches,
+from postlens.streaming.runner import (UNTIL_DONE, latest_values, open_windows, output_of, read_batches,
                                        read_snapshot, run_to_end)
 
 def _run(spark: SparkSession, name: str, starter, **kw) -> str:
@@ -57,8 +57,7 @@ def dashboard_snapshot(spark: SparkSession, root: str) -> DataFrame:
 def stream_hashtag_totals(spark: SparkSession, root: str) -> DataFrame:
     """Final totals: per hashtag, the total logged by the latest batch that changed it."""
     base = _run(spark, "stream_hashtag_totals", jobs.start_stream_hashtag_totals, root=root)
-    log = read_batches(spark, output_of(base))
-    return log.groupBy("hashtag").agg(F.max_by("n", "v").alias("n"))
+    return latest_values(read_batches(spark, output_of(base)), "hashtag", "n")
 
 
 def stream_trending_hashtags(spark: SparkSession, root: str) -> DataFrame:

@@ -80,6 +80,33 @@ def snapshot_writer(out: str) -> Callable[[DataFrame, int], None]:
     return replace
 
 
+def latest_values(log: DataFrame, key: str, value: str) -> DataFrame:
+    """The value of each key in the latest batch ``v`` that holds it."""
+    return log.groupBy(key).agg(F.max_by(value, "v").alias(value))
+
+
+def folding_writer(out: str, key: str, value: str, every: int = 20) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function for running totals: a log of changes that does not grow for ever.
+
+    A batch's folder holds the totals that it changed; every so often one holds all totals instead. Folders from before
+    the last but one of these are then no longer needed, and those that this writer made are deleted. A replayed batch
+    still finds all it was made from.
+    """
+    write, made, full = batch_writer(out), [], []
+
+    def log(df: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % every == 0:
+            earlier = read_batches(df.sparkSession, out).where(F.col("v") < batch_id)
+            df = latest_values(earlier.unionByName(df.withColumn("v", F.lit(batch_id))), key, value)
+            full.append(batch_id)
+        write(df, batch_id)
+        made.append(batch_id)
+        while len(full) > 1 and made[0] < full[-2]:
+            delete_folder(df.sparkSession, version_path(out, made.pop(0)))
+
+    return log
+
+
 def read_batches(spark: SparkSession, out: str, fmt: str = "parquet", schema=None,
                  options: dict | None = None) -> DataFrame:
     """All committed batch folders of ``out``, with the batch number as column ``v``."""
