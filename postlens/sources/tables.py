@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -153,6 +154,16 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 
     Later steps then neither repeat the work nor depend on the executors that did it.
     """
-    folder = work_dir(df.sparkSession, job)
+    return stored_for_now(df, job)[0]
+
+
+def stored_for_now(df: DataFrame, job: str) -> tuple[DataFrame, Callable[[], None]]:
+    """:func:`stored`, and a function that deletes the table; call it when all that reads the table is stored itself."""
+    spark, folder = df.sparkSession, work_dir(df.sparkSession, job)
     df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+    def delete() -> None:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+    return spark.read.schema(df.schema).parquet(folder), delete
