@@ -21,11 +21,14 @@ SPELLINGS = {
 #: ASCII and Latin-1 signs, and general punctuation: all that is neither a letter nor a digit there.
 SEPARATORS = r"[\x00-/:-@\[-`{-\xA9\xAB-\xB4\xB6-\xB9\xBB-\xBF\u2000-\u206F]+"
 MOST_BROADCAST_ROWS = 1_000_000
-COPYRIGHT_LINE = r"(?im)^[^a-z\n]*(copyright|\(c\)|©)[^a-z\n]*(\(c\)|©|[0-9]{4}).*$"
+#: How licence texts and notices begin. One may follow its copyright notice on the same line.
+OPENINGS = (r"permission (is hereby|to use)|redistribution and use|(dual-?)?licen[cs]ed under|released under|distributed under|available under|"
+            r"this (program|library|work|source code|file|software) (is|may)")
+COPYRIGHT_LINE = rf"(?im)^[^a-z\n]*(copyright|\(c\)|©)[^a-z\n]*(\(c\)|©|[0-9]{{4}}).*?(?=\b({OPENINGS})\b|$)"
 
 
 def canonical(text: Column) -> Column:
-    """Lower case, without copyright lines and punctuation, equivalent words spelled alike, single blanks."""
+    """Lower case, without copyright notices and punctuation, equivalent words spelled alike, single blanks."""
     has_line = text.contains("©") | F.lower(text).contains("(c)") | F.lower(text).contains("copyright")
     form = F.lower(F.when(has_line, F.regexp_replace(text, COPYRIGHT_LINE, " ")).otherwise(text))
     form = F.concat(F.lit(" "), F.array_join(F.array_remove(F.split(form, SEPARATORS), ""), " "), F.lit(" "))
