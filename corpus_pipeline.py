@@ -24,10 +24,11 @@ def columns(docs: DataFrame) -> list[Column]:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Reject documents in no language: without text, or without a single letter."""
+    """Reject documents in no language: without text, or without a single letter. A missing ``lang`` becomes the predicted one."""
     model = fit_languages(docs.where(~held_out()))
-    named = identify_languages(docs, model)
-    return named.where(F.col("lang_pred") != UNDETERMINED).select(*columns(docs))
+    named = identify_languages(docs, model).where(F.col("lang_pred") != UNDETERMINED)
+    lang = F.coalesce("lang", "lang_pred").alias("lang")
+    return named.select(*(lang if c == "lang" else F.col(f"`{c}`") for c in docs.columns))
 
 
 def drop_copied_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
