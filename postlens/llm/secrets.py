@@ -1,13 +1,16 @@
-"""Secret scan: one automaton pass finds the texts that hold a secret, exact patterns give the spans.
+"""Secret scan: one automaton pass over the bytes finds where the matches of all rules end.
 
-All rules are compiled into one minimal automaton that reads each byte once, whatever the number of
-rules. Only texts in which a rule's match ends are read again, by that rule alone.
+The rules' patterns are compiled into one minimal automaton that reads each byte once, whatever the
+number of rules. From each end an automaton of that rule alone goes back to the start of the match.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -15,44 +18,63 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.automaton import compile_patterns, scan
+from postlens.llm.automaton import Automaton, compile_patterns, first_byte, scan
 from postlens.llm.blocks import text_blocks
 
 
 class Rule(NamedTuple):
-    """``alarm`` is short and matches in every text that holds a span; ``pattern`` finds spans, whose
-    ``group`` must have at least ``least`` characters."""
+    """``group`` of a match of ``pattern`` must have at least ``least`` characters, or the match is dropped.
+
+    A pattern ends in a repeated class or in a fixed text, and holds no shorter match of itself that ends before.
+    """
 
     kind: str
-    alarm: str
     pattern: str
-    group: int
-    least: int
-
+    group: int = 0
+    least: int = 1
 
-ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
 
 #: Assigned passwords and keys, cloud access ids and long hexadecimal keys; then published token formats.
 BASE_RULES = [
-    Rule("assign", ASSIGN + "[A-Za-z0-9+/_.=-]", ASSIGN + "([A-Za-z0-9+/_.=-]+)", 2, 6),
-    Rule("access", "AKIA[A-Z0-9]", "AKIA[A-Z0-9]+", 0, 20),
-    Rule("hex", "[0-9a-f]{24,}", "[0-9a-f]+", 0, 24),
+    Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule("access", "AKIA[A-Z0-9]+", 0, 20),
+    Rule("hex", "[0-9a-f]{24,}"),
 ]
 MORE_RULES = [
-    Rule("private_key", "-----BEGIN ", "-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
-    Rule("git_token", "gh[opsu]_", "gh[opsu]_[A-Za-z0-9]+", 0, 40),
-    Rule("chat_token", "xox[abprs]-", "xox[abprs]-[A-Za-z0-9-]+", 0, 15),
-    Rule("signed_token", r"\.eyJ", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 40),
+    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("git_token", "gh[opsu]_[A-Za-z0-9]+", 0, 40),
+    Rule("chat_token", "xox[abprs]-[A-Za-z0-9-]+", 0, 15),
+    Rule("signed_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 40),
 ]
 
 
-def find_spans(text: str, rules: list[Rule]) -> list[tuple[int, int, int]]:
-    """(start, rule number, end) in characters: per rule leftmost matches that do not overlap, by start."""
-    spans = []
-    for k, rule in enumerate(rules):
-        if rule:
-            spans += [(m.start(), k, m.end()) for m in re.finditer(rule.pattern, text, re.ASCII) if m.end(rule.group) - m.start(rule.group) >= rule.least]
-    return sorted(spans)
+class Scanner(NamedTuple):
+    """Rules, the automaton of them all, and for each rule one that goes from a match's end to its start."""
+
+    rules: list[Rule]
+    ends: Automaton
+    starts: list[Automaton]
+
+    @classmethod
+    def of(cls, rules: list[Rule]) -> Scanner:
+        return cls(rules, compile_patterns([r.pattern for r in rules]), [compile_patterns([r.pattern], backwards=True) for r in rules])
+
+    def spans(self, data: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(text, start, rule number, end) in bytes: leftmost matches, which do not overlap, of each rule in each text."""
+        where, bits = scan(self.ends, data)
+        texts = np.searchsorted(ends, where, "right") - 1
+        for k, rule in enumerate(self.rules):
+            own = np.flatnonzero(bits >> k & 1)
+            at, text = where[own] + 1, texts[own]
+            last = np.append((np.diff(at) > 1) | (np.diff(text) > 0), True)[:len(at)]  # the match does not go on
+            done = 0
+            for end, i in zip(at[last].tolist(), text[last].tolist()):
+                start = first_byte(self.starts[k], data, max(done, int(ends[i])), end)
+                if start is not None:
+                    done = end
+                    group = re.fullmatch(rule.pattern.encode(), data[start:end].tobytes())[rule.group] if rule.group else range(start, end)
+                    if len(group) >= rule.least:
+                        yield i, start, k, end
 
 
 def find_secrets(docs: DataFrame, more: list[Rule] | None = None) -> DataFrame:
@@ -64,20 +86,16 @@ def find_secrets(docs: DataFrame, more: list[Rule] | None = None) -> DataFrame:
     other columns are not read.
     """
     rules = BASE_RULES + (MORE_RULES if more is None else more)
-    machine = compile_patterns([rule.alarm for rule in rules])
-    base = len(BASE_RULES)
+    scanner, base = Scanner.of(rules), len(BASE_RULES)
 
     def run(batches):
         for block in text_blocks(batches):
             n = len(block.ends) - 1
-            alarms = np.zeros(n, np.int32)
-            where, bits = scan(machine, block.data)
-            np.bitwise_or.at(alarms, np.searchsorted(block.ends, where, "right") - 1, bits)
             counts, digests, texts = np.zeros((base, n), np.int64), [hashlib.sha256(b"").hexdigest()] * n, [""] * n
-            for i in np.flatnonzero(alarms):
-                text = block.data[block.ends[i]:block.ends[i + 1]].tobytes().decode()
-                spans = find_spans(text, [rule if alarms[i] >> k & 1 else None for k, rule in enumerate(rules)])
-                named = [(k, f"{rules[k].kind}:{start}:{end}") for start, k, end in spans]
+            chars = np.concatenate([[0], np.cumsum((block.data & 0xC0) != 0x80)])
+            for i, spans in groupby(sorted(scanner.spans(block.data, block.ends)), itemgetter(0)):
+                first = chars[block.ends[i]]
+                named = [(k, f"{rules[k].kind}:{chars[start] - first}:{chars[end] - first}") for _, start, k, end in spans]
                 texts[i] = ",".join(name for _, name in named)
                 digests[i] = hashlib.sha256(",".join(name for k, name in named if k < base).encode()).hexdigest()
                 for k, _ in named:
