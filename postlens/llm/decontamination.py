@@ -53,7 +53,8 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     contaminated (hits are at least a twentieth of the words). Null and empty texts have no words. An
     item without an id marks words but is not listed. Other columns are not read.
 
-    The windows are broadcast up to 64 MB; a larger benchmark is joined by a shuffle on window keys.
+    The windows are broadcast up to 64 MB; a larger benchmark is joined by a
+    shuffle of the documents' windows, without the rest of their texts.
     """
     windows = benchmark_windows(items)
     size, kinds = windows.agg(F.sum(F.octet_length(F.array_join("window", " ")) + 64), F.collect_set("size")).first()
@@ -61,12 +62,11 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     scan = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), words_of(F.col("text")).alias("words"))
     at = scan.select("row", "doc_id", "words", F.posexplode_outer("words").alias("at", "word"))
     spans = at.withColumn("span", F.explode(F.array(*map(F.lit, sorted(kinds))))) if len(kinds) > 1 else at.withColumn("span", F.lit(kinds[0] if kinds else WINDOW_WORDS))
-    run = F.slice("words", F.col("at") + 1, F.col("span"))
-    found = spans.withColumn("run_key", F.xxhash64(run)).join(windows, F.col("run_key") == F.col("window_key"), "left")
-    hit = F.coalesce(run == F.col("window"), F.lit(False))  # equal keys are confirmed on the words
-    found = found.where(hit | (F.coalesce("at", F.lit(0)) == 0)).select(
-        "row", "doc_id", F.when(F.coalesce("at", F.lit(0)) == 0, F.size("words")).alias("n_words"),
-        F.when(hit, F.col("items")).alias("items"), F.when(hit, F.struct("at", "size")).alias("hit"))
+    first = F.coalesce("at", F.lit(0)) == 0
+    runs = spans.select("row", "doc_id", "at", F.when(first, F.size("words")).alias("n_words"), F.slice("words", F.col("at") + 1, F.col("span")).alias("run"))
+    found = runs.withColumn("run_key", F.xxhash64("run")).join(windows, F.col("run_key") == F.col("window_key"), "left")
+    hit = F.coalesce(F.col("run") == F.col("window"), F.lit(False))  # equal keys are confirmed on the words
+    found = found.where(hit | first).select("row", "doc_id", "n_words", F.when(hit, F.col("items")).alias("items"), F.when(hit, F.struct("at", "size")).alias("hit"))
     each = found.groupBy("row", "doc_id").agg(F.max("n_words").cast("long").alias("n_words"), covered_words(F.collect_list("hit")).alias("n_hit"),
                                               F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
     return each.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),

@@ -23,6 +23,7 @@ EXCERPT = 96
 WINDOW = 512
 CONTEXT = 16
 LANES = 2048
+PARTS = 64
 UNDETERMINED = "und"
 
 
@@ -149,9 +150,11 @@ def fit_languages(labelled: DataFrame, per_language: int = 400) -> LanguageModel
     turn = F.xxhash64(F.col("doc_id"), F.lit("excerpt"))
     start = F.pmod(turn, F.greatest(F.length("text") - EXCERPT, F.lit(1))).cast("int") + 1
     rows = (labelled.where(F.col("lang").isNotNull() & has_letter("text"))
-            .select("lang", turn.alias("turn"), F.col("text").substr(start, F.lit(EXCERPT)).alias("excerpt"))
-            .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("turn", "excerpt")))
-            .where(F.col("place") <= per_language).orderBy("lang", "place").toArrow())
+            .select("lang", turn.alias("turn"), F.col("text").substr(start, F.lit(EXCERPT)).alias("excerpt")))
+    for group in (["lang", F.pmod("turn", F.lit(PARTS))], ["lang"]):  # first within parts of a language, so that no task ranks all of it
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("turn", "excerpt"))
+        rows = rows.withColumn("place", place).where(F.col("place") <= per_language)
+    rows = rows.orderBy("lang", "place").toArrow()
     if not len(rows):
         return None
     return train([x.encode() for x in rows["excerpt"].to_pylist()], rows["lang"].to_pylist())
