@@ -25,6 +25,7 @@ class CuckooFilter:
             size = SLOTS * FIRST_BUCKETS << len(self.layers)
             self.layers.append(flat[at:at + size].reshape(-1, SLOTS).copy())
             at += size
+        self.used = np.count_nonzero(self.layers[-1]) if self.layers else 0
 
     def save(self) -> bytes:
         return b"".join(layer.tobytes() for layer in self.layers)
@@ -52,16 +53,20 @@ class CuckooFilter:
         """Add distinct keys to the last layer, and to a new one what would fill it over three quarters."""
         while len(keys):
             if self.layers:
-                layer = self.layers[-1].copy()
-                room = max(0, layer.size * 3 // 4 - np.count_nonzero(layer))
+                layer = self.layers[-1]
+                room = max(0, layer.size * 3 // 4 - self.used)
                 if room and self._place(layer, *self.places(keys[:room], layer)[:2]):
-                    self.layers[-1], keys = layer, keys[room:]
+                    self.used, keys = self.used + len(keys[:room]), keys[room:]
                     continue
             self.layers.append(np.zeros((FIRST_BUCKETS << len(self.layers), SLOTS), np.uint16))
+            self.used = 0
 
     def _place(self, layer: np.ndarray, prints: np.ndarray, bucket: np.ndarray) -> bool:
-        """Put fingerprints into their buckets; those they push out go to their other bucket."""
-        rng = np.random.default_rng(len(prints))
+        """Put fingerprints into their buckets; those they push out go to their other bucket.
+
+        If some find no place, the layer is left as it was.
+        """
+        rng, done = np.random.default_rng(len(prints)), []
         for _ in range(MOST_KICKS):
             if not len(prints):
                 return True
@@ -70,11 +75,15 @@ class CuckooFilter:
             slot = np.where(free.any(1), free.argmax(1), rng.integers(0, SLOTS, len(first)))
             pushed = layer[target, slot]
             layer[target, slot] = prints[first]
+            done.append((target, slot, pushed))
             waits = np.ones(len(prints), bool)
             waits[first] = False
             out = pushed != 0
             prints = np.concatenate([prints[waits], pushed[out]])
             bucket = np.concatenate([bucket[waits], self.other(target[out], pushed[out], layer)])
+        if len(prints):
+            for target, slot, pushed in reversed(done):
+                layer[target, slot] = pushed
         return not len(prints)
 
     def delete(self, keys: np.ndarray) -> None:
@@ -92,3 +101,4 @@ class CuckooFilter:
                     left[first[hit]] = False
                     todo = np.setdiff1d(todo, first)
             keys = keys[left]
+        self.used = np.count_nonzero(self.layers[-1]) if self.layers else 0

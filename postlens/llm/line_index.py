@@ -21,15 +21,20 @@ from postlens.llm.cuckoo import CuckooFilter
 from postlens.sources.tables import stored
 from postlens.llm.sketches import lower_ascii
 
-SHARDS = 256
+LEAST_SHARDS = 256
+SHARD_LINES = 1 << 26
 LEAST_CHARS = 10
 
 
 class LineIndex(NamedTuple):
-    """``filters`` (shard, saved) and exact ``references`` (one, two, doc_id) of lines seen again."""
+    """``filters`` (shard, saved) and exact ``references`` (one, two, doc_id) of lines seen again.
+
+    The number of ``shards`` follows from the lines of the first documents; filters grow with later ones.
+    """
 
     filters: DataFrame
     references: DataFrame
+    shards: int
 
 
 class Lines(NamedTuple):
@@ -94,71 +99,74 @@ def _keys(batches):
     for batch in batches:
         keys = np.stack([batch.column("one").to_numpy(), batch.column("two").to_numpy()])
         keys, counts = np.unique(keys, axis=1, return_counts=True)
-        shard = (keys[0].view(np.uint64) % np.uint64(SHARDS)).astype(np.int32)
-        yield pa.RecordBatch.from_arrays([pa.array(shard), pa.array(keys[0]), pa.array(keys[1]), pa.array(counts > 1), pa.nulls(len(shard), pa.binary())],
-                                         ["shard", "one", "two", "again", "saved"])
+        yield pa.RecordBatch.from_arrays([pa.array(keys[0]), pa.array(keys[1]), pa.array(counts > 1)], ["one", "two", "again"])
 
 
-def _through_filters(batches):
-    """Pass each shard's keys through its filter: keys seen before come out, and the filter at the end."""
-    names, shard, held = ["shard", "one", "two", "again", "saved"], None, CuckooFilter()
-    closing = lambda: pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()),
-                                                  pa.array([False]), pa.array([held.save()], pa.binary())], names)
-    for batch in batches:
-        shards = batch.column("shard").to_numpy()
-        cuts = np.concatenate([[0], np.flatnonzero(shards[1:] != shards[:-1]) + 1, [len(shards)]]) if len(shards) else [0]
-        for at, to in zip(cuts[:-1], cuts[1:]):
-            part = batch.slice(at, to - at)
-            if shards[at] != shard:
-                if shard is not None:
-                    yield closing()
-                shard, held = int(shards[at]), CuckooFilter(part.column("saved")[0].as_py() or b"")
-            part = part.filter(part.column("one").is_valid())
-            one, two = part.column("one").to_numpy().view(np.uint64), part.column("two").to_numpy().view(np.uint64)
-            keys = mix(one ^ mix(two))
-            again = part.column("again").to_numpy(zero_copy_only=False) | held.holds(keys)
-            fresh, first, counts = np.unique(keys, return_index=True, return_counts=True)
-            again |= np.isin(keys, fresh[counts > 1])
-            held.add(fresh[~held.holds(fresh)])
-            yield pa.RecordBatch.from_arrays(part.columns, names).filter(pa.array(again))
-    if shard is not None:
-        yield closing()
+SHAPE = "shard int, one long, two long, again boolean, saved binary"
 
 
-SHAPE = "shard int, one long, two long, again boolean, saved binary"
+def _through_filters(change):
+    """Pass each shard's keys to ``change(filter, keys, again)``: the keys it marks come out, and the filter at the end."""
+    names = ["shard", "one", "two", "again", "saved"]
+
+    def run(batches):
+        shard, held = None, CuckooFilter()
+        closing = lambda: pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()),
+                                                      pa.array([False]), pa.array([held.save()], pa.binary())], names)
+        for batch in batches:
+            shards = batch.column("shard").to_numpy()
+            cuts = np.concatenate([[0], np.flatnonzero(shards[1:] != shards[:-1]) + 1, [len(shards)]]) if len(shards) else [0]
+            for at, to in zip(cuts[:-1], cuts[1:]):
+                part = batch.slice(at, to - at)
+                if shards[at] != shard:
+                    if shard is not None:
+                        yield closing()
+                    shard, held = int(shards[at]), CuckooFilter(part.column("saved")[0].as_py() or b"")
+                part = part.filter(part.column("one").is_valid())
+                one, two = part.column("one").to_numpy().view(np.uint64), part.column("two").to_numpy().view(np.uint64)
+                marked = change(held, mix(one ^ mix(two)), part.column("again").to_numpy(zero_copy_only=False))
+                yield pa.RecordBatch.from_arrays(part.columns, names).filter(pa.array(marked))
+        if shard is not None:
+            yield closing()
+
+    return run
+
+
+def _add(held: CuckooFilter, keys: np.ndarray, again: np.ndarray) -> np.ndarray:
+    """Add keys; those seen before, here or earlier, are marked."""
+    fresh, counts = np.unique(keys, return_counts=True)
+    again = again | held.holds(keys) | np.isin(keys, fresh[counts > 1])
+    held.add(fresh[~held.holds(fresh)])
+    return again
+
+
+def _delete(held: CuckooFilter, keys: np.ndarray, again: np.ndarray) -> np.ndarray:
+    held.delete(keys)
+    return np.zeros(len(keys), bool)
+
+
+def change_filters(keys: DataFrame, filters: DataFrame | None, shards: int, change) -> DataFrame:
+    """Apply ``change`` to the filters of all keys (one, two, again); returns marked keys and all filters, stored."""
+    rows = keys.select(F.pmod("one", F.lit(shards)).cast("int").alias("shard"), "one", "two", "again", F.lit(None).cast("binary").alias("saved"))
+    if filters:
+        none = F.lit(None).cast("long")
+        rows = rows.unionByName(filters.select("shard", none.alias("one"), none.alias("two"), F.lit(False).alias("again"), "saved"))
+    return stored(rows.repartition("shard").sortWithinPartitions("shard", F.col("saved").isNull()).mapInArrow(_through_filters(change), SHAPE), "line-index")
 
 
 def add_documents(docs: DataFrame, index: LineIndex | None = None, earlier: DataFrame | None = None) -> LineIndex:
     """Add documents to an index; ``earlier`` are those it already holds, read only for lines seen again."""
+    if index and earlier is None:
+        raise ValueError("an index can only grow together with the documents it already holds: pass them as earlier")
     new = stored(line_references(docs), "line-index")
-    keys = new.mapInArrow(_keys, SHAPE)
-    if index:
-        keys = keys.unionByName(index.filters.select("shard", F.lit(None).cast("long").alias("one"), F.lit(None).cast("long").alias("two"),
-                                                     F.lit(False).alias("again"), "saved"))
-    passed = stored(keys.repartition("shard").sortWithinPartitions("shard", F.col("saved").isNull()).mapInArrow(_through_filters, SHAPE), "line-index")
+    shards = index.shards if index else max(LEAST_SHARDS, new.count() // SHARD_LINES)
+    passed = change_filters(new.mapInArrow(_keys, "one long, two long, again boolean"), index and index.filters, shards, _add)
     seen = passed.where("saved is null").select("one", "two")
     if index:
         seen = seen.unionByName(index.references.select("one", "two"))
         new = new.unionByName(line_references(earlier)).unionByName(index.references)
     references = new.join(seen.distinct(), ["one", "two"], "left_semi").distinct() if index else new.join(seen.distinct(), ["one", "two"], "left_semi")
-    return LineIndex(passed.where("saved is not null").select("shard", "saved"), stored(references, "line-index"))
-
-
-def _without(batches):
-    """Delete keys from the filter of their shard; the filter's row comes first."""
-    shard, held = None, CuckooFilter()
-    closing = lambda: pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([held.save()], pa.binary())], ["shard", "saved"])
-    for batch in batches:
-        for row in batch.to_pylist():
-            if row["shard"] != shard:
-                if shard is not None:
-                    yield closing()
-                shard, held = row["shard"], CuckooFilter(row["saved"] or b"")
-            if row["one"] is not None:
-                one, two = (np.array([row[k]], np.int64).view(np.uint64) for k in ("one", "two"))
-                held.delete(mix(one ^ mix(two)))
-    if shard is not None:
-        yield closing()
+    return LineIndex(passed.where("saved is not null").select("shard", "saved"), stored(references, "line-index"), shards)
 
 
 def delete_documents(index: LineIndex, docs: DataFrame) -> LineIndex:
@@ -168,11 +176,9 @@ def delete_documents(index: LineIndex, docs: DataFrame) -> LineIndex:
     """
     gone = line_references(docs)
     unique = gone.join(index.references.select("one", "two").distinct(), ["one", "two"], "left_anti").select("one", "two").distinct()
-    rows = unique.select(F.expr(f"cast(pmod(pmod(one, {SHARDS}) + {SHARDS}, {SHARDS}) as int)").alias("shard"), "one", "two", F.lit(None).cast("binary").alias("saved"))
-    rows = rows.unionByName(index.filters.select("shard", F.lit(None).cast("long").alias("one"), F.lit(None).cast("long").alias("two"), "saved"))
-    filters = rows.repartition("shard").sortWithinPartitions("shard", F.col("saved").isNull()).mapInArrow(_without, "shard int, saved binary")
+    filters = change_filters(unique.withColumn("again", F.lit(False)), index.filters, index.shards, _delete)
     references = index.references.join(docs.select("doc_id").distinct(), "doc_id", "left_anti").select("one", "two", "doc_id")
-    return LineIndex(stored(filters, "line-index"), stored(references, "line-index"))
+    return LineIndex(filters.where("saved is not null").select("shard", "saved"), stored(references, "line-index"), index.shards)
 
 
 def drop_repeated_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
