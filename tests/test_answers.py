@@ -14,8 +14,8 @@ import pytest
 
 from postlens.plans import stream_jobs
 from postlens.sources.tables import read_stream
-from postlens.streaming.answers import MENTION_SCHEMA, open_mentions, start_answered_mentions
-from postlens.streaming.runner import UNTIL_DONE, output_of, run_to_end
+from postlens.streaming.answers import MENTION_SCHEMA, SHARES, open_mentions, start_answered_mentions
+from postlens.streaming.runner import UNTIL_DONE, open_windows, output_of, run_to_end
 
 COLUMNS = "post_id", "author", "unix_micros(time)", "handle", "answers", "unix_micros(answered_at)"
 
@@ -68,3 +68,17 @@ def test_answers_over_batches_and_restarts(spark, tmp_path):
     done = spark.read.schema(MENTION_SCHEMA).parquet(output_of(base)).selectExpr(*COLUMNS).collect()
     assert sorted(map(tuple, [*done, *waiting]), key=str) == plain(lines)
     assert 0 < told[2] < told[-1] and 0 < len(waiting) < len(done)
+
+
+def test_many_pairs_of_accounts_share_their_state(spark, tmp_path):
+    """Twice as many pairs as shares, every third mention answered; state and calls are by share, not by pair."""
+    start = datetime.datetime(2026, 6, 1, tzinfo=datetime.timezone.utc)
+    at = lambda s: (start + datetime.timedelta(seconds=s)).isoformat()
+    posts = [(k, f"a{k}", f"b{k}", k) for k in range(2 * SHARES)] + [(9000 + k, f"b{k}", f"a{k}", k + 60) for k in range(0, 2 * SHARES, 3)]
+    lines = [json.dumps({"id": k, "text": f"hi @{b}", "user": {"handle": a}, "created_at": at(s)}) for k, a, b, s in posts]
+    rows = spark.createDataFrame([("f", n, start, v) for n, v in enumerate(lines)], "file_name string, line_no int, received_at timestamp, value string")
+    rows.write.parquet(str(tmp_path / "feed_lines.parquet"))
+    base = str(tmp_path / "out")
+    run_to_end(start_answered_mentions(read_stream(spark, str(tmp_path), "feed_lines"), base, trigger=UNTIL_DONE))
+    assert 0 < open_windows(spark, base).count() <= SHARES
+    assert sorted(map(tuple, open_mentions(spark, base).selectExpr(*COLUMNS).collect()), key=str) == plain(lines)
