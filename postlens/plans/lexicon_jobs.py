@@ -20,7 +20,7 @@ def grow_lexicon(posts: DataFrame, lexicon: DataFrame, factor: float = 4.0, leas
     """
     known = scoring.folded_terms(lexicon)
     first = scoring.score_by_join(posts, lexicon, "post_id").select("post_id", F.col("compound").cast("decimal(5,4)").alias("compound"))
-    words = scoring.term_rows(posts, "post_id").join(first, "post_id").groupBy("term").agg(
+    words = scoring.term_rows(posts, "post_id", once=True).join(first, "post_id").groupBy("term").agg(
         F.count(F.lit(1)).alias("posts"), F.sum("compound").cast("double").alias("total"))
     new = words.where(F.col("posts") >= least_posts).join(known, "term", "left_anti")
     return known.unionByName(new.select("term", F.round(factor * F.col("total") / F.col("posts"), 6).alias("valence")))

@@ -10,6 +10,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pyarrow.parquet as pq
 import pytest
 
+from postlens.functions import scoring
 from postlens.functions.adapters import punctuation_scorer
 from postlens.plans import sentiment_jobs
 
@@ -100,3 +101,13 @@ def test_join_gives_the_scores_of_the_literal_lexicon(spark, sf001):
     columns = ("post_id", "neg", "neu", "pos", "compound")
     rows = lambda df: sorted(df.select(*columns).collect())
     assert rows(score_by_join(posts, table, "post_id")) == rows(score(posts, Lexicon.from_table(table)))
+
+
+def test_terms_of_a_row_are_found_within_the_row(spark):
+    """No task gathers the terms of many rows: nothing is grouped or shuffled."""
+    rows = spark.createDataFrame([(1, "Good good day"), (2, None), (3, "")], "id long, text string")
+    for once, expected in ((False, ["day", "good", "good"]), (True, ["day", "good"])):
+        terms = scoring.term_rows(rows, "id", once=once)
+        plan = terms._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan and "Aggregate" not in plan
+        assert sorted(map(tuple, terms.collect())) == [(1, t) for t in expected]
